@@ -34,7 +34,7 @@ S, E = "*** START OF X", "*** END OF X"
         (f"Title:    / {S} / a", [("UNKNOWN", "a")]),
         (f"Title: a_b|c / {S} / a", [("a_b|c", "a")]),
         (f"Title: One / *** start of x / a", []),
-        (f"Title: One / {S} /  / {E}", [("one", " ")]),
+        (f"Title: One / {S} /   / {E}", [("one", " ")]),
     ],
 )
 def test_header_rules(spark, text, expected, eol):

@@ -4,9 +4,9 @@ The console prints, for a typed book key, the 30 books nearest to it,
 numbered alphabetically.  Here every logged lookup is answered at once:
 the matrix is loaded and validated, each key's listing is computed once,
 and the deduplicated lookups are joined to the listings on the exact key.
-The join key is skewed (one title takes a tenth of all lookups), which
-adaptive execution handles by splitting the hot partition of the lookup
-side; the listing side holds at most 30 rows per key.
+The join key is skewed (one title takes a tenth of all lookups), so hot
+keys are salted: their lookups spread over several tasks and their listing
+rows (at most 30 per key) are copied to each.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomesim.operators.neighbors import document_catalog, nearest_neighbors, neighbor_listing
+from tomesim.operators.skew import salted_join
 from tomesim.sources.lookups import distinct_lookups
 from tomesim.sources.matrix_file import load_matrix_file, matrix_file_quarantine
 from tomesim.sources.tables import read_table
@@ -23,16 +24,15 @@ from tomesim.sources.tables import read_table
 def answers(lookups: DataFrame, listing: DataFrame) -> DataFrame:
     """``(lookup_id, typed, position, neighbor_id)`` for every lookup that names a listed key."""
     hits = distinct_lookups(lookups).where(F.col("typed").isNotNull()).select("lookup_id", "typed")
-    return hits.join(listing.withColumnRenamed("doc_id", "typed"), "typed").select(
-        "lookup_id", "typed", "position", "neighbor_id"
-    )
+    listed = listing.select(F.col("doc_id").alias("typed"), "position", "neighbor_id")
+    return salted_join(hits, listed, "typed", salt_by="lookup_id").select("lookup_id", "typed", "position", "neighbor_id")
 
 
 def misses(lookups: DataFrame, matrix: DataFrame) -> DataFrame:
     """``(lookup_id, typed, asked_at)`` for lookups whose key is null or names no book of the matrix."""
     keys = matrix.select(F.col("doc_id").alias("typed")).distinct()
     unique = distinct_lookups(lookups).select("lookup_id", "typed", "asked_at")
-    return unique.join(keys, "typed", "left_anti").select("lookup_id", "typed", "asked_at")
+    return salted_join(unique, keys, "typed", "left_anti", salt_by="lookup_id")
 
 
 def loaded_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,6 +114,6 @@ ANSWER_LOOKUPS_SQL = LOADED_MATRIX_SQL + (
     "SELECT l.lookup_id, l.typed, s.position, s.neighbor_id FROM lookups l JOIN listing s ON l.typed = s.doc_id"
 )
 LOOKUP_MISSES_SQL = LOADED_MATRIX_SQL + (
-    "SELECT lookup_id, typed, asked_at FROM lookups"
+    "SELECT lookup_id, typed, asked_at AT TIME ZONE 'UTC' AS asked_at FROM lookups"
     " WHERE typed IS NULL OR typed NOT IN (SELECT doc_id FROM matrix)"
 )

@@ -298,7 +298,9 @@ TERM_COUNTS_SQL = SHELF_BODY_SQL + "SELECT doc_id, term, freq FROM tc"
 EXTRACT_BODY_SQL = SHELF_BODY_SQL + "SELECT path, line_no, doc_id, text FROM body"
 ASSIGN_TITLES_SQL = SHELF_BODY_SQL + "SELECT path, line_no, line, doc_id, in_body FROM titled"
 READ_CORPUS_LINES_SQL = SHELF_BODY_SQL + "SELECT path, line_no, line FROM lines"
-CURRENT_BOOK_FILES_SQL = SHELF_BODY_SQL + "SELECT file_id, path, fetched_at, content FROM cur"
+CURRENT_BOOK_FILES_SQL = SHELF_BODY_SQL + (
+    "SELECT file_id, path, fetched_at AT TIME ZONE 'UTC' AS fetched_at, content FROM cur"
+)
 TFIDF_WEIGHTS_SQL = SHELF_BODY_SQL + "SELECT doc_id, term, weight FROM w"
 INVERSE_DOCUMENT_FREQUENCY_SQL = SHELF_BODY_SQL + "SELECT term, df, idf FROM idf"
 DOCUMENT_FREQUENCY_SQL = SHELF_BODY_SQL + "SELECT term, df FROM idf"
