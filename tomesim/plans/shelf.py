@@ -281,12 +281,20 @@ nrm AS (SELECT doc_id, coalesce(sum(weight * weight), 0) AS sq, count(weight)::B
 ov AS (SELECT a.doc_id AS doc_a, b.doc_id AS doc_b, sum(a.weight * b.weight) AS dot,
               sum(b.weight * b.weight) AS shared_sq_b
        FROM w a JOIN w b ON a.term = b.term AND a.doc_id < b.doc_id GROUP BY 1, 2),
+d0 AS (
+  SELECT a.doc_id AS doc_a, b.doc_id AS doc_b, a.sq + coalesce(shared_sq_b - 2 * dot, 0) AS sq, a.sq + b.sq AS scale
+  FROM nrm a JOIN nrm b ON a.doc_id < b.doc_id AND a.nnz > 0
+  LEFT JOIN ov ON ov.doc_a = a.doc_id AND ov.doc_b = b.doc_id),
+near AS (SELECT doc_a, doc_b FROM d0 WHERE sq <= 1e-6 * scale),
+fwd AS (SELECT n.doc_a, n.doc_b, x.weight - coalesce(y.weight, 0) AS diff
+        FROM near n JOIN w x ON x.doc_id = n.doc_a
+        LEFT JOIN w y ON y.doc_id = n.doc_b AND y.term = x.term),
+ex AS (SELECT doc_a, doc_b, sum(diff * diff) AS sq FROM fwd GROUP BY 1, 2),
 dist AS (
   SELECT doc_id AS doc_a, doc_id AS doc_b, 0.0::DOUBLE AS distance FROM docs
   UNION ALL
-  SELECT a.doc_id, b.doc_id, sqrt(greatest(a.sq + coalesce(shared_sq_b - 2 * dot, 0), 0))
-  FROM nrm a JOIN nrm b ON a.doc_id < b.doc_id AND a.nnz > 0
-  LEFT JOIN ov ON ov.doc_a = a.doc_id AND ov.doc_b = b.doc_id),
+  SELECT d0.doc_a, d0.doc_b, sqrt(greatest(coalesce(ex.sq, d0.sq), 0))
+  FROM d0 LEFT JOIN ex ON ex.doc_a = d0.doc_a AND ex.doc_b = d0.doc_b),
 sym AS (SELECT doc_a AS doc_id, doc_b AS neighbor_id, distance FROM dist
         UNION ALL SELECT doc_b, doc_a, distance FROM dist WHERE doc_a <> doc_b),
 nn AS (SELECT doc_id, neighbor_id, round(distance, 6) AS distance,
@@ -331,13 +339,22 @@ DOCUMENT_CATALOG_SQL = SHELF_BODY_SQL + (
     "SELECT doc_id, (SELECT count(*) FROM docs)::BIGINT AS n_docs FROM docs"
 )
 PAIRWISE_DISTANCES_EUCLIDEAN_SQL = SHELF_BODY_SQL + """
-, ov2 AS (SELECT a.doc_id AS doc_a, b.doc_id AS doc_b, sum(a.weight * b.weight) AS dot
-          FROM w a JOIN w b ON a.term = b.term AND a.doc_id < b.doc_id GROUP BY 1, 2)
+, e0 AS (SELECT a.doc_id AS doc_a, b.doc_id AS doc_b, a.sq + b.sq - 2 * coalesce(dot, 0) AS sq, a.sq + b.sq AS scale
+         FROM nrm a JOIN nrm b ON a.doc_id < b.doc_id
+         LEFT JOIN ov ON ov.doc_a = a.doc_id AND ov.doc_b = b.doc_id),
+enear AS (SELECT doc_a, doc_b FROM e0 WHERE sq <= 1e-6 * scale),
+eterms AS (
+  SELECT n.doc_a, n.doc_b, x.weight - coalesce(y.weight, 0) AS diff
+  FROM enear n JOIN w x ON x.doc_id = n.doc_a LEFT JOIN w y ON y.doc_id = n.doc_b AND y.term = x.term
+  UNION ALL
+  SELECT n.doc_a, n.doc_b, y.weight
+  FROM enear n JOIN w y ON y.doc_id = n.doc_b
+  WHERE NOT EXISTS (SELECT 1 FROM w x WHERE x.doc_id = n.doc_a AND x.term = y.term)),
+eex AS (SELECT doc_a, doc_b, sum(diff * diff) AS sq FROM eterms GROUP BY 1, 2)
 SELECT doc_id AS doc_a, doc_id AS doc_b, 0.0::DOUBLE AS distance FROM docs
 UNION ALL
-SELECT a.doc_id, b.doc_id, sqrt(greatest(a.sq + b.sq - 2 * coalesce(dot, 0), 0))
-FROM nrm a JOIN nrm b ON a.doc_id < b.doc_id
-LEFT JOIN ov2 ON ov2.doc_a = a.doc_id AND ov2.doc_b = b.doc_id
+SELECT e0.doc_a, e0.doc_b, sqrt(greatest(coalesce(eex.sq, e0.sq), 0))
+FROM e0 LEFT JOIN eex ON eex.doc_a = e0.doc_a AND eex.doc_b = e0.doc_b
 """
 DISTANCE_LOOKUP_SQL = SHELF_BODY_SQL + (
     "SELECT doc_id, neighbor_id, distance FROM sym"
