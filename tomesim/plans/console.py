@@ -32,7 +32,7 @@ def misses(lookups: DataFrame, matrix: DataFrame) -> DataFrame:
     """``(lookup_id, typed, asked_at)`` for lookups whose key is null or names no book of the matrix."""
     keys = matrix.select(F.col("doc_id").alias("typed")).distinct()
     unique = distinct_lookups(lookups).select("lookup_id", "typed", "asked_at")
-    return salted_join(unique, keys, "typed", "left_anti", salt_by="lookup_id")
+    return salted_join(unique, keys, "typed", "left_anti", salt_by="lookup_id").select("lookup_id", "typed", "asked_at")
 
 
 def loaded_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """Answer console lookups continuously as the lookup log arrives.
 
-The log arrives roughly in ``logged_at`` order and a lookup may be logged
-twice as an exact copy.  Copies share ``logged_at``, so deduplicating on
-``lookup_id`` within a watermark on ``logged_at`` drops every repeat while
-keeping the deduplication state bounded by the watermark delay.  Lateness
-of ``asked_at`` (the user's time) plays no part, so late lookups are always
-answered.  Each lookup is joined to the fixed per-key listing of the loaded
-distance file (a stream-static join) and appended to a Parquet sink, which
-with its checkpoint gives exactly-once output across restarts.
+The log arrives roughly, not strictly, in ``logged_at`` order, and a lookup
+may be logged twice as an exact copy, possibly far apart in the stream.
+Every lookup must be answered however late it arrives, so no watermark is
+used: repeats are dropped on ``lookup_id`` with state that keeps every id
+seen (eight bytes and overhead per lookup, partitioned by key across the
+state store; the session default is the RocksDB store, which keeps it on
+local disk and in the checkpoint rather than in executor memory).  Each
+lookup is joined to the fixed per-key listing of the loaded distance file
+(a stream-static join) and appended to a Parquet sink, which with its
+checkpoint gives exactly-once output across restarts.
 """
 
 from __future__ import annotations
@@ -19,21 +21,19 @@ from pyspark.sql.streaming import StreamingQuery
 LOG_SCHEMA = "lookup_id bigint, session_id bigint, typed string, asked_at timestamp, logged_at timestamp"
 
 
-def lookup_answers_stream(log_stream: DataFrame, listing: DataFrame, delay: str = "3 days") -> DataFrame:
+def lookup_answers_stream(log_stream: DataFrame, listing: DataFrame) -> DataFrame:
     """Streaming ``(lookup_id, typed, position, neighbor_id)`` from a streaming lookup log."""
-    unique = log_stream.withWatermark("logged_at", delay).dropDuplicatesWithinWatermark(["lookup_id"])
+    unique = log_stream.dropDuplicates(["lookup_id"])
     hits = unique.where(F.col("typed").isNotNull()).select("lookup_id", "typed")
     return hits.join(listing.withColumnRenamed("doc_id", "typed"), "typed").select(
         "lookup_id", "typed", "position", "neighbor_id"
     )
 
 
-def run_lookup_answers(
-    log_stream: DataFrame, listing: DataFrame, sink: str, checkpoint: str, delay: str = "3 days"
-) -> StreamingQuery:
+def run_lookup_answers(log_stream: DataFrame, listing: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     """Process everything available now into ``sink``; rerun with the same checkpoint to continue."""
     query = (
-        lookup_answers_stream(log_stream, listing, delay)
+        lookup_answers_stream(log_stream, listing)
         .writeStream.format("parquet")
         .option("path", sink)
         .option("checkpointLocation", checkpoint)
