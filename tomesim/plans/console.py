@@ -21,11 +21,19 @@ from tomesim.sources.matrix_file import load_matrix_file, matrix_file_quarantine
 from tomesim.sources.tables import read_table
 
 
+def answers_of_hits(hits: DataFrame, listing: DataFrame) -> DataFrame:
+    """``(lookup_id, typed, position, neighbor_id)`` for deduplicated ``(lookup_id, typed)`` rows.
+
+    The listing rows of each key are attached with hot keys salted.
+    """
+    listed = listing.select(F.col("doc_id").alias("typed"), "position", "neighbor_id")
+    return salted_join(hits, listed, "typed", salt_by="lookup_id").select("lookup_id", "typed", "position", "neighbor_id")
+
+
 def answers(lookups: DataFrame, listing: DataFrame) -> DataFrame:
     """``(lookup_id, typed, position, neighbor_id)`` for every lookup that names a listed key."""
     hits = distinct_lookups(lookups).where(F.col("typed").isNotNull()).select("lookup_id", "typed")
-    listed = listing.select(F.col("doc_id").alias("typed"), "position", "neighbor_id")
-    return salted_join(hits, listed, "typed", salt_by="lookup_id").select("lookup_id", "typed", "position", "neighbor_id")
+    return answers_of_hits(hits, listing)
 
 
 def misses(lookups: DataFrame, matrix: DataFrame) -> DataFrame:
