@@ -39,6 +39,12 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(found)
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Commit a version made of several tables by writing its ``_SUCCESS`` marker last."""
+    fs, hpath, jvm = _fs(spark, path.rstrip("/") + "/_SUCCESS")
+    fs.create(hpath, True).close()
+
+
 def latest_version(spark: SparkSession, root: str) -> str:
     """Path of the highest committed version under ``root``."""
     for v in reversed(_versions(spark, root)):
