@@ -27,7 +27,7 @@ from tomesim.operators.neighbors import (
 from tomesim.operators.pairs import align_terms, document_pairs
 from tomesim.operators.terms import document_terms, normalize_terms, term_counts, tokenize
 from tomesim.session import materialize, work_folder
-from tomesim.sources.shelf import corpus_lines, current_book_files, merge_shelf
+from tomesim.sources.shelf import corpus_lines, current_book_files, fetch_log_from_files, merge_shelf
 from tomesim.sources.tables import read_table
 
 
@@ -48,6 +48,11 @@ class Shelf:
     def from_tables(cls, spark: SparkSession, tables_dir: str) -> "Shelf":
         return cls(spark, read_table(spark, tables_dir, "book_files"))
 
+    @classmethod
+    def from_text_files(cls, spark: SparkSession, path: str) -> "Shelf":
+        """A shelf over a folder of plain-text book files instead of a fetch log."""
+        return cls(spark, fetch_log_from_files(spark, path))
+
     def files(self) -> DataFrame:
         return current_book_files(self.fetches)
 

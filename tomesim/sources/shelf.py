@@ -2,7 +2,9 @@
 
 ``book_files(file_id, path, fetched_at, content)`` logs every fetch; a path
 fetched again later is replaced by its newer version.  The *current* files
-(one row per path, the latest fetch) are what every file job reads.
+(one row per path, the latest fetch) are what every file job reads.  A
+folder of text files can stand in for the log: :func:`fetch_log_from_files`
+reads each file whole, with its path and modification time.
 """
 
 from __future__ import annotations
@@ -46,6 +48,33 @@ def merge_shelf(spark: SparkSession, shelf_path: str, fetches: DataFrame, *, exi
     return spark.read.parquet(target)
 
 
+def read_text_files(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
+    """``(path, content)``: every file under ``path`` (a file, folder or glob), whole, one row each.
+
+    Each file is read as one value, so its line order is certain and header
+    state never crosses a split; a single file must fit in a task's memory
+    (books are a few megabytes).  Content is decoded as UTF-8, line breaks kept.
+    """
+    reader = spark.read.option("recursiveFileLookup", recursive)
+    return reader.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
+
+
+def fetch_log_from_files(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
+    """A fetch log over the files under ``path``: one fetch per file, stamped with its modification time."""
+    files = spark.read.option("recursiveFileLookup", recursive).text(path, wholetext=True)
+    return files.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("file_id"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("value").alias("content"),
+    )
+
+
+def read_corpus(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
+    """``(path, line_no, line)``: the ordered lines of every text file under ``path``."""
+    return corpus_lines(read_text_files(spark, path, recursive))
+
+
 def corpus_lines(files: DataFrame) -> DataFrame:
     """``(path, line_no, line)``: every file split at CRLF, CR or LF, numbered from 1.
 
