@@ -76,24 +76,32 @@ def term_ids_are_exact(weights: DataFrame) -> bool:
     return row["n"] == row["k"]
 
 
-def _tile_rows(weights: DataFrame, docs: DataFrame, blocks: int, hashed_terms: bool) -> DataFrame:
-    """One row per document and tile of its block, carrying the whole sparse vector.
+def _vectors(weights: DataFrame, docs: DataFrame, hashed_terms: bool) -> DataFrame:
+    """``(doc_id, terms, weights)``: each document's sparse vector as two aligned lists, empty ones kept.
 
-    The vector travels as two aligned lists (term ids, weights), so a tile
-    is a few thousand rows however many terms its documents hold, and the
-    kernel reads the lists from Arrow buffers without per-term objects.
+    The vector travels as two lists (term ids, weights), so a tile is a few
+    thousand rows however many terms its documents hold, and the kernel
+    reads the lists from Arrow buffers without per-term objects.
     """
     term = F.xxhash64("term") if hashed_terms else F.col("term")
     entries = weights.groupBy("doc_id").agg(F.collect_list(F.struct(term.alias("t"), F.col("weight").alias("w"))).alias("e"))
     term_type = "array<bigint>" if hashed_terms else "array<string>"
-    vectors = docs.select("doc_id").join(entries, "doc_id", "left").select(
+    return docs.select("doc_id").join(entries, "doc_id", "left").select(
         "doc_id",
         F.coalesce(F.col("e.t"), F.array().cast(term_type)).alias("terms"),
         F.coalesce(F.col("e.w"), F.array().cast("array<double>")).alias("weights"),
     )
-    blk = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int")
+
+
+def _block_of(blocks: int):
+    return F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int")
+
+
+def _tile_rows(weights: DataFrame, docs: DataFrame, blocks: int, hashed_terms: bool) -> DataFrame:
+    """One row per document and tile of its block, carrying the whole sparse vector."""
+    vectors = _vectors(weights, docs, hashed_terms)
     other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    return vectors.select("*", blk.alias("blk")).select("*", other.alias("other")).select(
+    return vectors.select("*", _block_of(blocks).alias("blk")).select("*", other.alias("other")).select(
         F.least("blk", "other").alias("tile_i"),
         F.greatest("blk", "other").alias("tile_j"),
         "blk",
@@ -103,7 +111,31 @@ def _tile_rows(weights: DataFrame, docs: DataFrame, blocks: int, hashed_terms: b
     )
 
 
-def _tiled(weights, docs, metric, mode, k, blocks, digits):
+# Block number of the query documents in a query-restricted tiling.
+_QUERY_BLOCK = -1
+
+
+def _query_tile_rows(weights: DataFrame, docs: DataFrame, queries: DataFrame, blocks: int, hashed_terms: bool) -> DataFrame:
+    """Tiles ``(query block, j)``: every document once, in its own block's tile; query documents in every tile.
+
+    Only the query documents are copied (``blocks`` times), so the cost is
+    the queries times the corpus rather than the corpus squared.
+    """
+    vectors = _vectors(weights, docs, hashed_terms)
+    corpus = vectors.select(
+        F.lit(_QUERY_BLOCK).alias("tile_i"), _block_of(blocks).alias("tile_j"), _block_of(blocks).alias("blk"),
+        "doc_id", "terms", "weights",
+    )
+    asked = vectors.join(queries.select("doc_id").distinct(), "doc_id", "left_semi").select(
+        F.lit(_QUERY_BLOCK).alias("tile_i"),
+        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("tile_j"),
+        F.lit(_QUERY_BLOCK).alias("blk"),
+        "doc_id", "terms", "weights",
+    )
+    return corpus.unionByName(asked)
+
+
+def _tiled(weights, docs, metric, mode, k, blocks, digits, queries=None):
     key_type = docs.schema["doc_id"].dataType
     if mode == "pairs":
         names = ("doc_a", "doc_b", "distance")
@@ -117,7 +149,11 @@ def _tiled(weights, docs, metric, mode, k, blocks, digits):
         return run_tile(table, metric, mode, k, digits)
 
     hashed = term_ids_are_exact(weights)
-    return _tile_rows(weights, docs, blocks, hashed).groupBy("tile_i", "tile_j").applyInArrow(kernel, schema)
+    if queries is None:
+        rows = _tile_rows(weights, docs, blocks, hashed)
+    else:
+        rows = _query_tile_rows(weights, docs, queries, blocks, hashed)
+    return rows.groupBy("tile_i", "tile_j").applyInArrow(kernel, schema)
 
 
 def _overlaps(weights: DataFrame) -> DataFrame:
@@ -215,3 +251,27 @@ def nearest_documents(
     return rank_neighbors(candidates, k, digits).select(
         "doc_id", "neighbor_id", "distance", F.col("rank").cast("int").alias("rank")
     )
+
+
+def nearest_for_queries(
+    weights: DataFrame,
+    docs: DataFrame,
+    queries: DataFrame,
+    k: int = 30,
+    metric: str = "one_sided",
+    blocks: int | None = None,
+    digits: int = DISTANCE_DIGITS,
+) -> DataFrame:
+    """``(doc_id, neighbor_id, distance, rank)`` for the documents listed in ``queries.doc_id`` only.
+
+    Equal to the rows of :func:`nearest_documents` for those documents, at
+    the cost of the queries times the corpus: the corpus is cut into blocks
+    once and each query document meets every block in one tile.
+    """
+    _check(metric, "tiled")
+    if blocks is None:
+        blocks = block_count(docs.count())
+    candidates = _tiled(weights, docs, metric, "query_top_k", k, blocks, digits, queries)
+    return rank_neighbors(candidates, k, digits).select(
+        "doc_id", "neighbor_id", "distance", F.col("rank").cast("int").alias("rank")
+    )

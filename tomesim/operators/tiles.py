@@ -284,8 +284,10 @@ def run_tile(table: pa.Table, metric: str, mode: str, k: int, digits: int = DIST
     tile_j, blk, doc_id, terms, weights``: the document's term ids (exact
     integer ids or strings) and their weights as two aligned lists, empty for
     an empty vector.  ``mode`` is ``"pairs"`` (every pair ``doc_a < doc_b``
-    with its raw distance) or ``"top_k"`` (each document's best ``k``
-    partners in the tile, both directions, distances rounded to ``digits``).
+    with its raw distance), ``"top_k"`` (each document's best ``k``
+    partners in the tile, both directions, distances rounded to ``digits``)
+    or ``"query_top_k"`` (the same for the documents of block ``tile_i``
+    only, which then holds the query documents).
     """
     tile_i = table.column("tile_i")[0].as_py()
     tile_j = table.column("tile_j")[0].as_py()
@@ -314,7 +316,7 @@ def run_tile(table: pa.Table, metric: str, mode: str, k: int, digits: int = DIST
     doc = [a.keys[rows]]
     nbr = [b.keys[cols]]
     val = [dist[rows, cols]]
-    if not same_block:
+    if not same_block and mode != "query_top_k":
         rows_t, cols_t = _row_top_k(dist.T, rank_a, k, digits)
         doc.append(b.keys[rows_t])
         nbr.append(a.keys[cols_t])
