@@ -66,3 +66,38 @@ def next_version_path(spark: SparkSession, root: str) -> str:
     """Path for the next version (one above every version present, committed or not)."""
     versions = _versions(spark, root)
     return f"{root.rstrip('/')}/v={versions[-1] + 1 if versions else 0}"
+
+
+BATCH_PREFIX = "batch_id="
+
+
+def write_batch(df, spark: SparkSession, sink: str, batch_id: int) -> None:
+    """Write one micro-batch's rows as the next version of ``<sink>/batch_id=<n>``.
+
+    A replayed batch writes a new version beside the one a failed attempt
+    left, and readers take the latest committed one, so nothing is deleted.
+    """
+    df.write.parquet(next_version_path(spark, f"{sink.rstrip('/')}/{BATCH_PREFIX}{batch_id}"))
+
+
+def committed_batches(spark: SparkSession, sink: str) -> list[str]:
+    """The latest committed version of every batch folder under ``sink`` (a listing of folder names only)."""
+    fs, hpath, _ = _fs(spark, sink)
+    if not fs.exists(hpath):
+        return []
+    found = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(BATCH_PREFIX):
+            root = f"{sink.rstrip('/')}/{name}"
+            if has_version(spark, root):
+                found.append(latest_version(spark, root))
+    return sorted(found)
+
+
+def read_batches(spark: SparkSession, sink: str):
+    """Rows of every committed batch under ``sink``, with its ``batch_id``."""
+    paths = committed_batches(spark, sink)
+    if not paths:
+        raise FileNotFoundError(f"no committed batch under {sink}")
+    return spark.read.option("basePath", sink).parquet(*paths).drop("v")

@@ -13,9 +13,10 @@ Each micro-batch of new lookups is answered with the batch salted join of
 distance file, which is stored once when the stream starts.  The hot title
 takes a large share of every batch, and salting spreads it over several
 tasks, which a plain stream-static join cannot do.  A batch writes its
-answers to its own folder (``<sink>/batch_id=<n>``), replacing whatever a
-failed attempt of the same batch left, so with the checkpoint the output is
-exactly once across restarts.
+answers as a new version of its own folder (``<sink>/batch_id=<n>``) and
+readers take each batch's latest committed version, so a replayed batch
+supersedes what a failed attempt left without deleting anything, and with
+the checkpoint the output is exactly once across restarts.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tomesim.session import materialize
+from tomesim.sources.versions import read_batches, write_batch
 
 LOG_SCHEMA = "lookup_id bigint, session_id bigint, typed string, asked_at timestamp, logged_at timestamp"
 ANSWER_COLUMNS = ("lookup_id", "typed", "position", "neighbor_id")
@@ -38,7 +40,7 @@ def new_lookups(log_stream: DataFrame) -> DataFrame:
 
 def read_answers(spark, sink: str) -> DataFrame:
     """The answers written so far, as ``(lookup_id, typed, position, neighbor_id)``."""
-    return spark.read.parquet(sink).select(*ANSWER_COLUMNS)
+    return read_batches(spark, sink).select(*ANSWER_COLUMNS)
 
 
 def run_lookup_answers(log_stream: DataFrame, listing: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
@@ -56,7 +58,7 @@ def run_lookup_answers(log_stream: DataFrame, listing: DataFrame, sink: str, che
     def answer_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            answers_of_hits(batch, stored).write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
+            write_batch(answers_of_hits(batch, stored), spark, sink, batch_id)
         finally:
             batch.unpersist()
 
