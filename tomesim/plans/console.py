@@ -86,6 +86,35 @@ def answer_lookups_from_files(spark: SparkSession, tables_dir: str) -> DataFrame
     return answers(read_table(spark, tables_dir, "title_lookups"), listing)
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def lookup_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day of ``asked_at``: lookups, hits, misses and distinct console sessions.
+
+    Lookups count once per ``lookup_id``; a hit names a key of the loaded
+    distance file exactly.  The day comes from epoch microseconds, so it does
+    not depend on the session time zone.  Hot keys are salted in the hit test.
+    """
+    lookups = distinct_lookups(read_table(spark, tables_dir, "title_lookups")).select(
+        "lookup_id",
+        "session_id",
+        "typed",
+        F.date_from_unix_date(F.floor(F.unix_micros("asked_at") / F.lit(MICROS_PER_DAY)).cast("int")).alias("day"),
+    )
+    keys = loaded_matrix(spark, tables_dir).select(F.col("doc_id").alias("typed")).distinct().withColumn("hit", F.lit(1))
+    flagged = salted_join(lookups, keys, "typed", "left", salt_by="lookup_id")
+    return (
+        flagged.groupBy("day")
+        .agg(
+            F.count(F.lit(1)).alias("n_lookups"),
+            F.count("hit").alias("n_hits"),
+            F.count_distinct("session_id").alias("n_sessions"),
+        )
+        .select("day", "n_lookups", "n_hits", (F.col("n_lookups") - F.col("n_hits")).alias("n_misses"), "n_sessions")
+    )
+
+
 # DuckDB reference SQL over views ``matrix_lines`` and ``title_lookups``.
 LOADED_MATRIX_SQL = r"""
 WITH parsed AS (
@@ -125,3 +154,12 @@ LOOKUP_MISSES_SQL = LOADED_MATRIX_SQL + (
     "SELECT lookup_id, typed, asked_at AT TIME ZONE 'UTC' AS asked_at FROM lookups"
     " WHERE typed IS NULL OR typed NOT IN (SELECT doc_id FROM matrix)"
 )
+LOOKUP_DAILY_SUMMARY_SQL = LOADED_MATRIX_SQL + """
+, daily AS (
+  SELECT DATE '1970-01-01' + CAST(epoch_us(l.asked_at) // 86400000000 AS INTEGER) AS day,
+         l.lookup_id, l.session_id, l.typed IN (SELECT doc_id FROM matrix) AS hit
+  FROM (SELECT DISTINCT lookup_id, session_id, typed, asked_at FROM title_lookups) l)
+SELECT day, count(*)::BIGINT AS n_lookups, count(*) FILTER (WHERE hit)::BIGINT AS n_hits,
+       count(*) FILTER (WHERE hit IS NOT TRUE)::BIGINT AS n_misses, count(DISTINCT session_id)::BIGINT AS n_sessions
+FROM daily GROUP BY day
+"""
