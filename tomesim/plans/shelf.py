@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tomesim.operators import weights as W
 from tomesim.operators.corpus import assign_titles, extract_body
-from tomesim.operators.distance import block_count, nearest_documents, pairwise_distances
+from tomesim.operators.distance import block_count, nearest_documents, nearest_for_queries, pairwise_distances
 from tomesim.operators.neighbors import (
     document_catalog,
     missing_documents,
@@ -235,6 +235,19 @@ def shelf_missing_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return missing_documents(matrix, _typed_keys(spark, tables_dir))
 
 
+def similar_books_for_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 30 nearest books, ranked, of every shelf book whose key was typed at the console.
+
+    Only the asked books are compared with the shelf (the distinct typed
+    keys, a partial distinct before the shuffle), at the cost of those books
+    times the shelf instead of all pairs.
+    """
+    shelf = _shelf(spark, tables_dir)
+    asked = _typed_keys(spark, tables_dir).where(F.col("doc_id").isNotNull()).distinct()
+    queries = shelf.docs().join(asked, "doc_id", "left_semi")
+    return nearest_for_queries(shelf.weights(), shelf.docs(), queries, 30, blocks=shelf.blocks())
+
+
 def similar_books_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every book, its 30 nearest books under the default weighting and distance."""
     return _shelf(spark, tables_dir).neighbours(30)
@@ -332,6 +345,9 @@ DOCUMENT_NORMS_SQL = SHELF_BODY_SQL + "SELECT doc_id, sq AS sq_norm, nnz FROM nr
 PAIRWISE_DISTANCES_ONE_SIDED_SQL = SHELF_BODY_SQL + "SELECT doc_a, doc_b, distance FROM dist"
 SYMMETRIC_MATRIX_SQL = SHELF_BODY_SQL + "SELECT doc_id, neighbor_id, distance FROM sym"
 NEAREST_NEIGHBORS_SQL = SHELF_BODY_SQL + "SELECT doc_id, neighbor_id, distance, rank FROM nn"
+SIMILAR_BOOKS_FOR_LOOKUPS_SQL = NEAREST_NEIGHBORS_SQL + (
+    " WHERE doc_id IN (SELECT typed FROM title_lookups WHERE typed IS NOT NULL)"
+)
 SIMILAR_BOOKS_FROM_FILES_SQL = NEAREST_NEIGHBORS_SQL
 NEIGHBOR_LISTING_SQL = SHELF_BODY_SQL + (
     "SELECT doc_id, row_number() OVER (PARTITION BY doc_id ORDER BY neighbor_id)::INTEGER AS position,"
