@@ -11,7 +11,7 @@ rows (at most 30 per key) are copied to each.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomesim.operators.neighbors import document_catalog, nearest_neighbors, neighbor_listing
@@ -100,7 +100,7 @@ def lookup_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         "lookup_id",
         "session_id",
         "typed",
-        F.date_from_unix_date(F.floor(F.unix_micros("asked_at") / F.lit(MICROS_PER_DAY)).cast("int")).alias("day"),
+        _lookup_day().alias("day"),
     )
     keys = loaded_matrix(spark, tables_dir).select(F.col("doc_id").alias("typed")).distinct().withColumn("hit", F.lit(1))
     flagged = salted_join(lookups, keys, "typed", "left", salt_by="lookup_id")
@@ -115,6 +115,27 @@ def lookup_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _lookup_day() -> Column:
+    return F.date_from_unix_date(F.floor(F.unix_micros("asked_at") / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def lookup_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day and typed key (nulls excluded): lookups, distinct sessions, and whether the key names a loaded book.
+
+    The counts are partial sums before the shuffle, so the hot title costs
+    one row per task and day; after it a key has at most one row per day,
+    so the key test is a plain join.
+    """
+    lookups = distinct_lookups(read_table(spark, tables_dir, "title_lookups")).where(F.col("typed").isNotNull())
+    per_key = lookups.groupBy(_lookup_day().alias("day"), "typed").agg(
+        F.count(F.lit(1)).alias("n_lookups"), F.count_distinct("session_id").alias("n_sessions")
+    )
+    keys = loaded_matrix(spark, tables_dir).select(F.col("doc_id").alias("typed")).distinct().withColumn("hit", F.lit(True))
+    return per_key.join(keys, "typed", "left").select(
+        "day", "typed", "n_lookups", "n_sessions", F.coalesce(F.col("hit"), F.lit(False)).alias("is_key")
+    )
+
+
 # DuckDB reference SQL over views ``matrix_lines`` and ``title_lookups``.
 LOADED_MATRIX_SQL = r"""
 WITH parsed AS (
@@ -163,3 +184,11 @@ SELECT day, count(*)::BIGINT AS n_lookups, count(*) FILTER (WHERE hit)::BIGINT A
        count(*) FILTER (WHERE hit IS NOT TRUE)::BIGINT AS n_misses, count(DISTINCT session_id)::BIGINT AS n_sessions
 FROM daily GROUP BY day
 """
+LOOKUP_POPULARITY_SQL = LOADED_MATRIX_SQL + """
+SELECT DATE '1970-01-01' + CAST(epoch_us(asked_at) // 86400000000 AS INTEGER) AS day, typed,
+       count(*)::BIGINT AS n_lookups, count(DISTINCT session_id)::BIGINT AS n_sessions,
+       typed IN (SELECT doc_id FROM matrix) AS is_key
+FROM (SELECT DISTINCT lookup_id, session_id, typed, asked_at FROM title_lookups)
+WHERE typed IS NOT NULL
+GROUP BY 1, 2
+"""
