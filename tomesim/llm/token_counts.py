@@ -92,7 +92,7 @@ def count_texts(tokenizer, texts: list[str], cache: dict[str, int], chunk: int =
             counts.append(count_long_text(tokenizer, text, chunk))
         else:
             units = UNITS.findall(text)
-            new = list(set(units) - cache.keys())
+            new = [u for u in set(units) if u not in cache]
             if new:
                 if len(cache) > UNIT_CACHE:
                     cache.clear()
