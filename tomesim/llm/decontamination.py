@@ -39,11 +39,12 @@ def _positioned_shingles(rows: DataFrame, *keep: str) -> DataFrame:
     return runs.where(parts[-1].isNotNull()).select(*keep, "at", F.xxhash64(*parts).alias("shingle"))
 
 
-def _weighted_set(tokens: Column) -> Column:
-    """Shingles of a short word list, repeats told apart by number, so that sets of them compare weighted."""
-    runs = F.filter(_runs(tokens), lambda r: r.getField(str(SHINGLE - 1)).isNotNull())
-    hashes = F.transform(runs, lambda r: F.xxhash64(r))
-    return F.transform(hashes, lambda h, i: F.xxhash64(h, F.size(F.filter(F.slice(hashes, 1, i), lambda x: x == h))))
+def _with_weighted_set(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` with the shingles of ``words`` as column ``name``, repeats told apart by number, so that sets of them compare weighted."""
+    runs = F.filter(_runs(F.col("words")), lambda r: r.getField(str(SHINGLE - 1)).isNotNull())
+    hashed = rows.withColumn("words", F.transform(runs, lambda r: F.xxhash64(r)))
+    earlier = lambda h, i: F.size(F.filter(F.slice("words", 1, i), lambda x: x == h))
+    return hashed.withColumn("words", F.transform("words", lambda h, i: F.xxhash64(h, earlier(h, i)))).withColumnRenamed("words", name)
 
 
 def _fingerprint(shingles: Column) -> Column:
@@ -83,11 +84,12 @@ def find_benchmark_items(
     windows = materialize(spark, windows.where(F.col("aligned") >= F.floor((full - lost) / (lost / (SHINGLE - 1) + 1))), "windows")
 
     cut = F.slice("words", F.greatest("start", F.lit(0)) + 1, F.col("size") + F.least("start", F.lit(0)))
-    window = texts.withColumnRenamed("id", "doc").join(windows, F.col("doc").eqNullSafe(F.col("id"))).select("id", "item", "text_key", "start", _weighted_set(cut).alias("found"))
-    window = materialize(spark, window.where(F.size("found") > 0), "window-shingles")
-    sought = wanted.select("item", "text_key", _weighted_set(F.col("words")).alias("sought"))
+    window = texts.withColumnRenamed("id", "doc").join(windows, F.col("doc").eqNullSafe(F.col("id"))).select("id", "item", "text_key", "start", cut.alias("words"))
+    window = materialize(spark, window.where(F.size("words") >= SHINGLE), "windows")
+    window = materialize(spark, _with_weighted_set(window, "found"), "window-shingles")
+    sought = materialize(spark, _with_weighted_set(wanted.select("text_key", "words").distinct(), "sought"), "item-sets")
     left = window.withColumn("found_print", _fingerprint(F.col("found"))).select("*", F.posexplode("found_print").alias("block", "value"))
-    right = sought.drop("item").distinct().withColumn("sought_print", _fingerprint(F.col("sought")))
+    right = sought.withColumn("sought_print", _fingerprint(F.col("sought")))
     pairs = left.join(right.select("*", F.posexplode("sought_print").alias("block", "value")), ["text_key", "block", "value"])
     differing = F.aggregate(F.zip_with("found_print", "sought_print", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, x: n + x)
     alike = F.size(F.array_intersect("found", "sought")) / F.size(F.array_union("found", "sought"))
