@@ -86,7 +86,7 @@ class ByteGru:
                 d_update = moved * (new - h) * update * (1 - update)
                 d_reset = d_new * own * reset * (1 - reset)
                 inner = np.concatenate([d_update, d_reset, d_new * reset], 1)
-                np.add.at(gx, x[:, t], np.concatenate([d_update, d_reset, d_new], 1))
+                gx += (x[:, t] == np.arange(256)[:, None]).astype(np.float32) @ np.concatenate([d_update, d_reset, d_new], 1)
                 gh += h.T @ inner
                 dh = dh - moved * update + inner @ self.w[f"{side}h"].T
             grad[f"{side}x"], grad[f"{side}h"] = gx, gh
@@ -101,7 +101,7 @@ def batch_words(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return cells, (np.arange(width) < size[:, None]).astype(np.float32)
 
 
-def train(texts: list[str], langs: list[str], steps: int = 1500, batch: int = 512, rate: float = 0.01, seed: int = 9) -> ByteGru:
+def train(texts: list[str], langs: list[str], steps: int = 600, batch: int = 256, rate: float = 0.01, seed: int = 9) -> ByteGru:
     """Fit the network to the words of labelled texts; every language weighs the same."""
     labels = sorted(set(langs))
     net, rng = ByteGru(labels, seed=seed), np.random.default_rng(seed)
