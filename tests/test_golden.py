@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import book, fetch_log
+from shelf_samples import book, fetch_log
 from tomesim.operators import weights as W
 from tomesim.operators.distance import nearest_documents, pairwise_distances
 from tomesim.operators.neighbors import neighbor_listing

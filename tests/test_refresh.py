@@ -8,7 +8,7 @@ from tomesim.plans.refresh import create_store, read_store, refresh_counts
 from tomesim.sources.shelf import corpus_lines, current_book_files
 from tomesim.sources.versions import next_version_path
 
-from conftest import book
+from shelf_samples import book
 
 
 def _log(spark, rows):

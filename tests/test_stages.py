@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
-from conftest import book, fetch_log
+from shelf_samples import book, fetch_log
 from tomesim.operators import weights as W
 from tomesim.plans.shelf import Shelf
 from tomesim.sources.stages import read_stage, text_lines, write_stage

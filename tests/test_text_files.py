@@ -3,7 +3,7 @@
 from tomesim.plans.shelf import Shelf
 from tomesim.sources.shelf import read_corpus, read_text_files
 
-from conftest import book, fetch_log
+from shelf_samples import book, fetch_log
 
 # Made-up books with every line ending, a book without a title and one with two books inside.
 FILES = {

@@ -26,16 +26,17 @@ def symmetric_matrix(distances: DataFrame) -> DataFrame:
     return distances.select(F.inline(both))
 
 
-def nearest_neighbors(matrix: DataFrame, k: int = 30, digits: int = DISTANCE_DIGITS) -> DataFrame:
+def nearest_neighbors(matrix: DataFrame, k: int = 30, digits: int | None = DISTANCE_DIGITS) -> DataFrame:
     """``(doc_id, neighbor_id, distance, rank)``: the ``k`` closest other documents of each document.
 
-    Order: distance rounded to ``digits``, then ``neighbor_id``.  The filter
+    Order: distance rounded to ``digits`` (as it is for None), then ``neighbor_id``.  The filter
     on ``row_number`` lets Spark keep only ``k`` rows per key before the sort.
     """
     order = Window.partitionBy("doc_id").orderBy("distance", "neighbor_id")
+    distance = F.col("distance") if digits is None else round_distance(F.col("distance"), digits)
     return (
         matrix.where(F.col("doc_id") != F.col("neighbor_id"))
-        .select("doc_id", "neighbor_id", round_distance(F.col("distance"), digits).alias("distance"))
+        .select("doc_id", "neighbor_id", distance.alias("distance"))
         .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= k)
         .withColumn("rank", F.col("rank").cast("int"))

@@ -48,8 +48,8 @@ def loaded_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def matrix_listing(matrix: DataFrame, k: int = 30) -> DataFrame:
-    """Per key, its ``k`` nearest by distance, numbered by key as the console prints them."""
-    return neighbor_listing(nearest_neighbors(matrix, k))
+    """Per key, its ``k`` nearest by the distance as stored, numbered by key as the console prints them."""
+    return neighbor_listing(nearest_neighbors(matrix, k, digits=None))
 
 
 def load_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,7 +153,7 @@ matrix AS (
   UNION ALL SELECT hi, lo, distance FROM latest WHERE lo <> hi),
 nn AS (
   SELECT doc_id, neighbor_id,
-         row_number() OVER (PARTITION BY doc_id ORDER BY round(distance, 6), neighbor_id) AS rank
+         row_number() OVER (PARTITION BY doc_id ORDER BY distance, neighbor_id) AS rank
   FROM matrix WHERE doc_id <> neighbor_id QUALIFY rank <= 30),
 listing AS (
   SELECT doc_id, row_number() OVER (PARTITION BY doc_id ORDER BY neighbor_id)::INTEGER AS position, neighbor_id
