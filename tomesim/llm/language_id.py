@@ -130,10 +130,10 @@ def _pooled(net: ByteGru, texts: pa.Array, known: dict[int, np.ndarray]) -> np.n
         hashes, first, word = np.unique(wordhash.segment_hashes(data, starts, wordhash.RAW), return_index=True, return_inverse=True)
         if len(known) > WORD_CACHE:
             known.clear()
-        edges, raw, keys = np.union1d(np.flatnonzero(wordhash.SPACE[data]), offsets), data.tobytes(), hashes.tolist()
+        raw, keys = data.tobytes(), hashes.tolist()
         new = [k for k, h in enumerate(keys) if h not in known]
         begin = starts[first[new]]
-        end = edges[np.searchsorted(edges, begin, "right")] if new else begin
+        end = wordhash.word_ends(data, offsets, begin)
         pieces = [(k, raw[p : min(p + PIECE, b)]) for k, a, b in zip(new, begin.tolist(), end.tolist(), strict=True) for p in range(a, b, PIECE)]
         pieces.sort(key=lambda p: len(p[1]))
         known.update((keys[k], np.zeros(len(net.labels) + 1, np.float32)) for k in new)

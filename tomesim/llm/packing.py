@@ -27,45 +27,65 @@ from tomesim.llm.token_counts import load_tokenizer
 SHARD_BYTES = 8 << 20
 QUERY_TERMS = 16
 K1, B = 1.2, 0.75
-WORD_CACHE = 400_000
+#: Words whose ids are kept between blocks of text, and words encoded in one call.
+WORD_CACHE = 3_000_000
+ENCODED_AT_ONCE = 100_000
 
 
 class WordEncoder:
     """Token ids of texts under a tokenizer that never joins words across white space.
 
     Each distinct word is encoded once; a text's ids are its words' ids in order.
+    The words known so far are kept as sorted hashes with the place of their ids in
+    one flat array, about 30 bytes a word.
     """
 
     def __init__(self, path: str):
-        self.tokenizer, self.known = load_tokenizer(path), {}
+        self.tokenizer = load_tokenizer(path)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes, self.first, self.size, self.flat = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Encode words that are not known yet."""
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        size = np.fromiter(map(len, ids), np.int64, len(ids))
+        flat = np.fromiter(chain.from_iterable(ids), np.int32, int(size.sum()))
+        first = np.cumsum(size) - size + len(self.flat)
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes, self.first, self.size = np.insert(self.hashes, at, hashes), np.insert(self.first, at, first), np.insert(self.size, at, size)
+        self.flat = np.concatenate([self.flat, flat])
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all texts with ``end_id`` after each, where each text's ids begin, the word numbers, and words before each text."""
         starts, bounds = wordhash.word_starts(data, offsets)
         hashes, first, word = np.unique(wordhash.segment_hashes(data, starts, wordhash.RAW), return_index=True, return_inverse=True)
-        keys = hashes.tolist()
-        if len(self.known) > WORD_CACHE:
-            self.known.clear()
-        new = [i for i, k in enumerate(keys) if k not in self.known]
-        raw, space = data.tobytes(), np.flatnonzero(wordhash.SPACE[data])
-        edges = np.union1d(space, offsets)
-        begin = starts[first[new]] if new else np.zeros(0, int)
-        end = edges[np.searchsorted(edges, begin, "right")] if new else begin
-        texts = [raw[a:b].decode() for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
-        for i, e in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-            self.known[keys[i]] = e.ids
-        ids = [self.known[k] for k in keys]
-        size = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.int32, int(size.sum()))
-        each = size[word]
+        if len(self.hashes) > WORD_CACHE:
+            self._forget()
+        new = np.flatnonzero(~np.isin(hashes, self.hashes, assume_unique=True))
+        raw, begin = data.tobytes(), starts[first[new]]
+        for a in range(0, len(new), ENCODED_AT_ONCE):
+            some = begin[a : a + ENCODED_AT_ONCE]
+            ends = wordhash.word_ends(data, offsets, some)
+            self._learn(hashes[new[a : a + ENCODED_AT_ONCE]], [raw[i:j].decode() for i, j in zip(some.tolist(), ends.tolist(), strict=True)])
+        at = np.searchsorted(self.hashes, hashes)[word]
+        each = self.size[at]
         before = np.concatenate([[0], np.cumsum(each)])
         lengths = np.diff(before[bounds])
         out = np.full(int(before[-1]) + len(lengths), end_id, np.int32)
-        source = np.repeat((np.cumsum(size) - size)[word] - before[:-1], each) + np.arange(before[-1])
-        out[np.arange(before[-1]) + np.repeat(np.arange(len(lengths)), lengths)] = flat[source]
+        source = np.repeat(self.first[at] - before[:-1], each) + np.arange(before[-1])
+        out[np.arange(before[-1]) + np.repeat(np.arange(len(lengths)), lengths)] = self.flat[source]
         return out, np.concatenate([[0], np.cumsum(lengths + 1)]), word, bounds
 
 
+def word_encoder(path: str, encoders: dict[str, WordEncoder] = {}) -> WordEncoder:
+    """The encoder of a tokenizer file, kept between the tasks of one Python process."""
+    if path not in encoders:
+        encoders[path] = WordEncoder(path)
+    return encoders[path]
+
+
 class Bm25Index:
     """Inverted index over the documents of one shard."""
 
@@ -131,7 +151,7 @@ def sequence_starts(total: int, window: int) -> np.ndarray:
 
 
 def _pack(batches: Iterator[pa.RecordBatch], path: str, window: int, end_id: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    encoder, context = WordEncoder(path), TaskContext.get()
+    encoder, context = word_encoder(path), TaskContext.get()
     sequence = (context.partitionId() if context else 0) << 36
     for batch in batches:
         for i, j, data, offsets in wordhash.text_slices(batch.column(1), SHARD_BYTES):

@@ -96,6 +96,12 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, np.searchsorted(starts, offsets)
 
 
+def word_ends(data: np.ndarray, offsets: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """Where the words that begin at the given positions end: at white space or with their text."""
+    space = np.append(np.flatnonzero(SPACE[data]), len(data))
+    return np.minimum(space[np.searchsorted(space, begin)], offsets[np.searchsorted(offsets, begin, "right")])
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray = FOLDED) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, and the number of words before each text (and in all)."""
     starts, bounds = word_starts(data, offsets)
