@@ -58,12 +58,12 @@ def distance_lookup(matrix: DataFrame, query_ids: DataFrame) -> DataFrame:
 
 
 def missing_documents(matrix: DataFrame, query_ids: DataFrame) -> DataFrame:
-    """Distinct requested keys, nulls excluded, that name no document of the matrix."""
+    """Distinct requested keys, nulls excluded, that name no document of ``matrix`` (or of any list of ``doc_id``)."""
     wanted = query_ids.select("doc_id").where(F.col("doc_id").isNotNull()).distinct()
     return wanted.join(matrix.select("doc_id"), "doc_id", "left_anti")
 
 
 def document_catalog(matrix: DataFrame) -> DataFrame:
-    """``(doc_id, n_docs)``: the distinct indexed keys and their number, on every row."""
+    """``(doc_id, n_docs)``: the distinct keys of ``matrix`` (or of any list of ``doc_id``) and their number, on every row."""
     keys = matrix.select("doc_id").distinct()
     return keys.withColumn("n_docs", keys.agg(F.count(F.lit(1))).scalar())

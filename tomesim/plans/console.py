@@ -79,11 +79,12 @@ def lookup_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def answer_lookups_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every logged lookup answered from distances computed on the shelf itself."""
+    """Every logged lookup answered from distances computed on the shelf itself, for the typed books only."""
     from tomesim.plans.shelf import Shelf
 
-    listing = neighbor_listing(Shelf.from_tables(spark, tables_dir).neighbours(30))
-    return answers(read_table(spark, tables_dir, "title_lookups"), listing)
+    lookups = read_table(spark, tables_dir, "title_lookups")
+    asked = lookups.select(F.col("typed").alias("doc_id"))
+    return answers(lookups, neighbor_listing(Shelf.from_tables(spark, tables_dir).neighbours_of(asked)))
 
 
 MICROS_PER_DAY = 86_400_000_000

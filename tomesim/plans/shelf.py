@@ -20,7 +20,6 @@ from tomesim.operators.neighbors import (
     document_catalog,
     missing_documents,
     distance_lookup,
-    nearest_neighbors,
     neighbor_listing,
     symmetric_matrix,
 )
@@ -77,8 +76,8 @@ class Shelf:
         return W.tfidf_weights(self.counts(), tf_scope)
 
     def blocks(self) -> int:
-        # The number of current files bounds the number of titles.
-        return block_count(self.fetches.count())
+        # One file may hold many books, so the books themselves are counted.
+        return block_count(self.docs().count())
 
     def distances(self, metric: str = "one_sided") -> DataFrame:
         return pairwise_distances(self.weights(), self.docs(), metric, blocks=self.blocks())
@@ -86,6 +85,11 @@ class Shelf:
     def neighbours(self, k: int = 30, metric: str = "one_sided") -> DataFrame:
         return nearest_documents(self.weights(), self.docs(), k, metric, blocks=self.blocks())
 
+    def neighbours_of(self, asked: DataFrame, k: int = 30) -> DataFrame:
+        """The ``k`` nearest books of the books named in ``asked.doc_id`` only."""
+        queries = self.docs().join(asked.where("doc_id IS NOT NULL").distinct(), "doc_id", "left_semi")
+        return nearest_for_queries(self.weights(), self.docs(), queries, k, blocks=self.blocks())
+
 
 def _shelf(spark: SparkSession, tables_dir: str) -> Shelf:
     return Shelf.from_tables(spark, tables_dir)
@@ -209,8 +213,8 @@ def shelf_symmetric_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shelf_nearest_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 30 nearest books of every book, from the mirrored distance table."""
-    return nearest_neighbors(symmetric_matrix(_shelf(spark, tables_dir).distances()), 30)
+    """The 30 nearest books of every book: the best of each tile, merged."""
+    return _shelf(spark, tables_dir).neighbours(30)
 
 
 def shelf_neighbor_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,7 +222,8 @@ def shelf_neighbor_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shelf_document_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return document_catalog(symmetric_matrix(_shelf(spark, tables_dir).distances()))
+    """Every indexed key; the matrix has a diagonal row for each book, so the book list holds them all."""
+    return document_catalog(_shelf(spark, tables_dir).docs())
 
 
 def _typed_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,8 +236,7 @@ def shelf_distance_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shelf_missing_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    matrix = symmetric_matrix(_shelf(spark, tables_dir).distances())
-    return missing_documents(matrix, _typed_keys(spark, tables_dir))
+    return missing_documents(_shelf(spark, tables_dir).docs(), _typed_keys(spark, tables_dir))
 
 
 def similar_books_for_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -242,10 +246,7 @@ def similar_books_for_lookups(spark: SparkSession, tables_dir: str) -> DataFrame
     keys, a partial distinct before the shuffle), at the cost of those books
     times the shelf instead of all pairs.
     """
-    shelf = _shelf(spark, tables_dir)
-    asked = _typed_keys(spark, tables_dir).where(F.col("doc_id").isNotNull()).distinct()
-    queries = shelf.docs().join(asked, "doc_id", "left_semi")
-    return nearest_for_queries(shelf.weights(), shelf.docs(), queries, 30, blocks=shelf.blocks())
+    return _shelf(spark, tables_dir).neighbours_of(_typed_keys(spark, tables_dir))
 
 
 def similar_books_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
