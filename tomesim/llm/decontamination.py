@@ -84,7 +84,11 @@ def find_benchmark_items(
     windows = materialize(spark, windows.where(F.col("aligned") >= F.floor((full - lost) / (lost / (SHINGLE - 1) + 1))), "windows")
 
     cut = F.slice("words", F.greatest("start", F.lit(0)) + 1, F.col("size") + F.least("start", F.lit(0)))
-    window = texts.withColumnRenamed("id", "doc").join(windows, F.col("doc").eqNullSafe(F.col("id"))).select("id", "item", "text_key", "start", cut.alias("words"))
+    # Only texts with a window are split into words again, each once.
+    raw = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
+    raw = materialize(spark, raw.join(windows.select("id").distinct(), F.col("doc").eqNullSafe(F.col("id")), "left_semi"), "texts-met")
+    window = raw.select("doc", words(F.col("text")).alias("words")).join(windows, F.col("doc").eqNullSafe(F.col("id")))
+    window = window.select("id", "item", "text_key", "start", cut.alias("words"))
     window = materialize(spark, window.where(F.size("words") >= SHINGLE), "windows")
     window = materialize(spark, _with_weighted_set(window, "found"), "window-shingles")
     sought = materialize(spark, _with_weighted_set(wanted.select("text_key", "words").distinct(), "sought"), "item-sets")
