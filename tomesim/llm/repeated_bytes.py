@@ -24,6 +24,8 @@ from tomesim.session import materialize
 LENGTH = 100
 ANCHOR = 36
 SEGMENT = 1 << 19
+#: Runs whose windows are hashed at a time.
+RUNS = 4096
 
 
 class _Hasher:
@@ -62,27 +64,32 @@ def _run_rows(batches, length: int):
 def _window_rows(batches, length: int):
     """Hash and start of every window in the listed runs of each text."""
     for batch in batches:
-        for doc, text, listed in zip(batch.column(0), batch.column(1), batch.column(2), strict=True):
-            data = np.frombuffer(text.as_py().encode(), np.uint8)
-            for run in listed.as_py():
-                block = data[run["start"] : run["start"] + run["n"] + length - 1]
-                at = np.arange(run["n"])
-                columns = [pa.array([doc.as_py()] * run["n"], pa.int64()), pa.array(_Hasher(block)(at, at + length).view(np.int64)), pa.array(at + run["start"])]
+        for i, j, data, offsets in wordhash.text_slices(batch.column(1)):
+            listed = batch.column(2).slice(i, j - i)
+            row, fields = np.repeat(np.arange(j - i), listed.value_lengths().to_numpy()), listed.flatten()
+            start, n = (fields.field(c).to_numpy() for c in ("start", "n"))
+            for a in range(0, len(row), RUNS):
+                of, at, most = row[a : a + RUNS], start[a : a + RUNS], n[a : a + RUNS]
+                # The bytes of these runs side by side, so that one pass hashes all their windows.
+                size = most + length - 1
+                begin = np.cumsum(size) - size
+                run, window = np.repeat(np.arange(len(of)), most), np.arange(most.sum()) - np.repeat(np.cumsum(most) - most, most)
+                block = data[np.arange(size.sum()) + np.repeat(offsets[of] + at - begin, size)]
+                hashes = _Hasher(block)(begin[run] + window, begin[run] + window + length)
+                columns = [batch.column(0).take(pa.array(of[run] + i)), pa.array(hashes.view(np.int64)), pa.array(at[run] + window)]
                 yield pa.RecordBatch.from_arrays(columns, names=["id", "window", "start"])
 
 
-def cut_ranges(text: str | None, ranges: list[dict] | None, length: int) -> tuple[int, int, int, bytes]:
-    """Bytes, bytes removed, runs removed, and the bytes left when windows ``start`` to ``start + n`` are cut."""
-    data = (text or "").encode()
-    if not ranges:
-        return len(data), 0, 0, data
-    edge = np.zeros(len(data) + 2, np.int64)
-    start = np.array([r["start"] for r in ranges])
-    np.add.at(edge, np.minimum(start, len(data)), 1)
-    np.add.at(edge, np.minimum(start + [r["n"] + length - 1 for r in ranges], len(data)), -1)
-    gone = np.cumsum(edge[: len(data)]) > 0
+def cut_windows(text: str | None, start: np.ndarray, n: np.ndarray, length: int) -> tuple[int, int, int, bytes]:
+    """Bytes, bytes removed, runs removed, and the bytes left when the windows ``start`` to ``start + n`` are cut."""
+    data = np.frombuffer((text or "").encode(), np.uint8)
+    if not len(start):
+        return len(data), 0, 0, data.tobytes()
+    size = len(data) + 1
+    edge = np.bincount(np.minimum(start, len(data)), minlength=size) - np.bincount(np.minimum(start + n + length - 1, len(data)), minlength=size)
+    gone = np.cumsum(edge[:-1]) > 0
     spans = int((gone & ~np.concatenate([[False], gone[:-1]])).sum())
-    return len(data), int(gone.sum()), spans, np.frombuffer(data, np.uint8)[~gone].tobytes()
+    return len(data), int(gone.sum()), spans, data[~gone].tobytes()
 
 
 def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -118,7 +125,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, id_col: str = "
     gone = materialize(docs.sparkSession, gone, "repeated")
 
     def cut(text: pa.Array, ranges: pa.Array) -> pa.Array:
-        rows = [cut_ranges(t.as_py(), r.as_py(), length) for t, r in zip(text, ranges, strict=True)]
+        fields, ends = ranges.flatten(), np.cumsum(ranges.value_lengths().fill_null(0).to_numpy())
+        start, n = (np.split(fields.field(c).to_numpy(), ends[:-1]) for c in ("start", "n"))
+        rows = [cut_windows(t.as_py(), s, m, length) for t, s, m in zip(text, start, n, strict=True)]
         return pa.StructArray.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.int64(), pa.int64(), pa.int64(), pa.binary()))], names=["n_bytes", "n_removed", "n_spans", "kept"])
 
     result = F.arrow_udf(cut, "struct<n_bytes: long, n_removed: long, n_spans: long, kept: binary>")(F.col("text"), F.col("ranges"))
