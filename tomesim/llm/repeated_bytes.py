@@ -106,8 +106,10 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     several = firsts.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
     listed = firsts.join(several, "anchor", "left_semi").groupBy("first.id").agg(F.collect_list(F.struct("first.start", "first.n")).alias("runs"))
     edges = docs.join(materialize(spark, listed, "edge-runs"), "id").select("id", F.coalesce("text", F.lit("")).alias("text"), "runs")
-    windows = materialize(spark, edges.mapInArrow(lambda b: _window_rows(b, length), "id long, window long, start long").distinct(), "windows")
-    earliest = windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
+    windows = materialize(spark, edges.mapInArrow(lambda b: _window_rows(b, length), "id long, window long, start long"), "windows")
+    again = materialize(spark, windows.groupBy("window").agg(F.count("*").alias("times")).where("times > 1").select("window"), "repeated-windows")
+    windows = materialize(spark, windows.join(again, "window", "left_semi"), "shared-windows")
+    earliest = windows.groupBy("window").agg(F.min(place).alias("first"))
     single = windows.join(earliest, "window").where(place > F.col("first")).select("id", "start", F.lit(1).cast("long").alias("n"))
     return whole.union(single)
 
