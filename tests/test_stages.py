@@ -6,6 +6,8 @@ from py4j.protocol import Py4JJavaError
 
 from shelf_samples import book, fetch_log
 from tomesim.operators import weights as W
+from tomesim.operators.pairs import align_terms, document_pairs
+from tomesim.plans.build import export_text, read_exported
 from tomesim.plans.shelf import Shelf
 from tomesim.sources.stages import read_stage, text_lines, write_stage
 
@@ -83,3 +85,28 @@ def test_reserved_keys_are_withheld(spark, tmp_path):
     export = write_stage(counts, "counts", str(tmp_path / "c"), "text")
     assert sorted(r["doc_id"] for r in export.withheld.collect()) == ["a b", "a_b", "a|b"]
     assert [tuple(r) for r in read_stage(spark, "counts", str(tmp_path / "c"), "text").collect()] == [("ok", "x", 2)]
+
+
+def test_an_export_supersedes_the_one_before(spark, tmp_path):
+    for n, text in enumerate(("old words", "new")):
+        books = [("a.txt", book("A Moor", text)), ("b.txt", book("b_c", "kept back"))]
+        fetch_log(spark, books).write.parquet(f"{tmp_path}/{n}/book_files.parquet")
+        export = export_text(spark, f"{tmp_path}/{n}", "counts", f"{tmp_path}/out")
+        assert [r.doc_id for r in export.withheld.collect()] == ["b_c"]
+    assert [tuple(r) for r in read_exported(spark, f"{tmp_path}/out", "counts").collect()] == [("amoor", "new", 1)]
+
+
+@pytest.mark.parametrize("metric", ["one_sided", "euclidean"])
+def test_aligned_terms_give_the_distances(spark, metric):
+    books = [(f"{i}.txt", book(t, x)) for i, (t, x) in enumerate([("A", "cat cat dog"), ("B", "cat eel"), ("C", "dog fox fox"), ("D", "eel")])]
+    shelf = Shelf(spark, fetch_log(spark, books))
+    weights = {(r.doc_id, r.term): r.weight for r in shelf.weights().collect()}
+    docs, terms = "abcd", {t for _, t in weights}
+    want = set()
+    for a in docs:
+        for b in docs:
+            for t in terms:
+                if a < b and ((a, t) in weights or metric == "euclidean" and (b, t) in weights):
+                    want.add((a, b, t, round(weights.get((a, t), 0.0), 9), round(weights.get((b, t), 0.0), 9)))
+    got = align_terms(document_pairs(shelf.docs()), shelf.weights(), metric).collect()
+    assert {(*r[:3], round(r[3], 9), round(r[4], 9)) for r in got} == want and len(got) == len(want)
