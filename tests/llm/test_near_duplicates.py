@@ -46,6 +46,20 @@ def test_groups_equal_all_pairs(spark):
     assert near_duplicate_groups(docs.limit(0)).collect() == []
 
 
+def test_copies_that_resemble_only_the_original_join_its_group(spark):
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(5000)]
+    original, rows = rng.choices(words, k=300), []
+    for i in range(150):
+        copy = list(original)
+        for k in range(7 if i != 70 else 0):
+            copy[20 + 40 * k + rng.randrange(30)] = f"new{i}"
+        rows.append((i, " ".join(copy)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = near_duplicate_groups(docs, n=4)
+    assert {r.component_id for r in groups.collect()} == {0}
+
+
 def test_components_of_chains(spark):
     links = [(i, i + 1) for i in range(40)] + [(100 + i, 99 + i) for i in range(5, 20)] + [(7, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

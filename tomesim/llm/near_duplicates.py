@@ -1,12 +1,13 @@
 """Groups of near-duplicate documents, found by an inverted join of MinHash signatures.
 
 Documents with equal shingle sets are one class and take part once.  Each class is
-posted under the value of its leading signature coordinates: two signatures that
-agree in at least ``MATCHES`` of all coordinates must agree in one of those.
-Within a posting list every class meets one member picked by hash, another in each
-list, so a list costs as many pairs as it has members.  Lists are also cut finer by
-the next coordinate, which parts classes that share only a common passage.  Pairs
-whose signatures agree often enough are confirmed on the full shingle sets.
+posted under ``POSTED`` pairs of signature coordinates: two signatures that agree in
+at least ``MATCHES`` of all coordinates must agree in one whole pair of those.
+Within a posting list every class first meets one member picked by hash, another in
+each list, which joins most groups at the cost of a pair a member.  Members that are
+not in one component after that meet in blocks, the closest first and more in each
+round, until every pair of a list is either connected or compared.  Pairs whose
+signatures agree often enough are confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ from tomesim.session import materialize
 COORDINATES = 64
 MATCHES = 38
 POSTED = COORDINATES - MATCHES + 1
+#: Members of a posting list in one block, and partners a member meets in the first round over blocks.
+BLOCK = 512
+PARTNERS = 4
 
 _RNG = np.random.default_rng(64)
 _FACTORS = _RNG.integers(1, 2**32, COORDINATES, dtype=np.uint32) | np.uint32(1)
@@ -89,12 +93,15 @@ def _shared(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in pairs], pa.int64())
 
 
-def _candidates(classes: DataFrame) -> DataFrame:
-    """Pairs of classes that meet in a posting list and agree in enough coordinates."""
-    at = F.sequence(F.lit(1), F.lit(POSTED))
+def _postings(classes: DataFrame) -> DataFrame:
+    """Key and id of every class in every posting list."""
     value = lambda i: F.element_at("signature", i)
-    keys = F.concat(F.transform(at, lambda i: F.xxhash64(i, value(i))), F.transform(at, lambda i: F.xxhash64(i, value(i), value(i + 1))))
-    posts = classes.select("id", F.explode(keys).alias("key"))
+    keys = F.transform(F.sequence(F.lit(1), F.lit(2 * POSTED), F.lit(2)), lambda i: F.xxhash64(i, value(i), value(i + 1)))
+    return classes.select("id", F.explode(keys).alias("key"))
+
+
+def _candidates(posts: DataFrame, classes: DataFrame) -> DataFrame:
+    """One pair for each member of a posting list, if it agrees in enough coordinates."""
     met = F.min(F.col("id").bitwiseXOR(F.col("key"))).bitwiseXOR(F.col("key"))
     lists = posts.groupBy("key").agg(F.count("*").alias("n"), met.alias("other")).where("n > 1").drop("n")
     pairs = posts.join(lists, "key").where("id <> other").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
@@ -103,6 +110,59 @@ def _candidates(classes: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", same.alias("matches")).where(F.col("matches") >= MATCHES)
 
 
+def _sketches(signatures: pa.Array) -> pa.Array:
+    """The lowest byte of each coordinate; what agrees in a coordinate agrees in its byte."""
+    return pa.array([s.values.to_numpy().astype(np.uint8).tobytes() for s in signatures], pa.binary())
+
+
+def closest_apart(tile: pa.Table, partners: int, percent: int) -> pa.Table:
+    """For each member of two blocks, its closest partners in the other block and another component.
+
+    Columns: the pair, the list's key, and whether some member has more partners left.
+    """
+    block, first, second = (tile[c].to_numpy() for c in ("block", "first", "second"))
+    ids, component, size = (tile[c].to_numpy() for c in ("id", "component", "n_shingles"))
+    sketch = np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.uint8).reshape(len(ids), COORDINATES)
+    left, right = np.flatnonzero(block == first), np.flatnonzero(block == second)
+    same = np.zeros((len(left), len(right)), np.int8)
+    for x, y in zip(sketch[left].T, sketch[right].T, strict=True):
+        same += x[:, None] == y
+    smaller, larger = np.minimum.outer(size[left], size[right]), np.maximum.outer(size[left], size[right])
+    same[(same < MATCHES) | (component[left][:, None] == component[right]) | (100 * smaller < percent * larger)] = 0
+    pairs, more = [np.zeros((0, 2), np.int64)], False
+    for table, mine, others in ((same, left, right), (same.T, right, left)):
+        if table.shape[1] > partners:
+            more |= bool(((table > 0).sum(axis=1) > partners).any())
+            near = np.argpartition(-table, partners - 1, axis=1)[:, :partners]
+        else:
+            near = np.broadcast_to(np.arange(table.shape[1]), table.shape)
+        row, at = np.nonzero(np.take_along_axis(table, near, axis=1))
+        pairs.append(np.sort(np.column_stack([ids[mine[row]], ids[others[near[row, at]]]]), axis=1))
+    found = np.unique(np.concatenate(pairs), axis=0)
+    return pa.table({"a": found[:, 0], "b": found[:, 1], "key": np.full(len(found), tile["key"][0].as_py()), "more": np.full(len(found), more)})
+
+
+def _apart(posts: DataFrame, classes: DataFrame, found: DataFrame, partners: int, percent: int) -> DataFrame:
+    """Pairs of ``closest_apart`` in all posting lists whose members are not in one component."""
+    named = classes.join(found, F.col("id") == F.col("node"), "left").select("id", "n_shingles", "signature", F.coalesce("component", "id").alias("component"))
+    members = posts.join(named.select("id", "component"), "id")
+    digest = [F.bit_xor(F.xxhash64("id", F.lit(k))).alias(f"x{k}") for k in (0, 1)]
+    parts = members.groupBy("key", "component").agg(F.count("*").alias("n"), *digest)
+    lists = parts.groupBy("key").agg(F.count("*").alias("parts"), F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("main"), F.bit_xor("x0").alias("x0"), F.bit_xor("x1").alias("x1"))
+    # Of lists with the same members one is enough.
+    lists = lists.where("parts > 1").groupBy("n", "x0", "x1").agg(F.min(F.struct("key", "main")).alias("list"))
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    lists = lists.select("list.key", F.col("list.main.component").alias("main"), blocks(F.col("n") - F.col("list.main.n")).alias("others"), blocks(F.col("list.main.n")).alias("mains"))
+    # The largest component of a list needs no pairs within it, so its blocks meet only those of the others.
+    inside, dealt = F.col("component") == F.col("main"), F.xxhash64("id", "key")
+    block = F.when(inside, F.col("others") + F.pmod(dealt, F.col("mains"))).otherwise(F.pmod(dealt, F.col("others"))).cast("int")
+    last = F.col("others") + F.when(inside, 0).otherwise(F.col("mains")) - 1
+    tiles = members.join(lists, "key").select("key", "id", block.alias("block"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
+    tiles = tiles.select("key", "id", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
+    sketched = named.select("id", "component", "n_shingles", F.arrow_udf(_sketches, "binary")(F.col("signature")).alias("sketch"))
+    return tiles.join(sketched, "id").groupBy("key", "first", "second").applyInArrow(lambda t: closest_apart(t, partners, percent), "a long, b long, key long, more boolean")
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
@@ -128,8 +188,12 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col
     linked = signed.where("n_shingles > 0 AND id IS NOT NULL")
     firsts = materialize(spark, linked.groupBy("n_shingles", "sum", "mixed").agg(F.min("id").alias("class")), "classes")
     members = linked.join(firsts, ["n_shingles", "sum", "mixed"]).select("id", "class").distinct()
-    classes = linked.join(firsts.withColumnRenamed("class", "id"), ["n_shingles", "sum", "mixed", "id"], "left_semi").select("id", "signature")
-    pairs = materialize(spark, _candidates(classes), "pairs")
+    classes = linked.join(firsts.withColumnRenamed("class", "id"), ["n_shingles", "sum", "mixed", "id"], "left_semi").select("id", "n_shingles", "signature")
+    classes = materialize(spark, classes, "class-signatures")
+    posts = _postings(classes)
+    shared = posts.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    posts = materialize(spark, posts.join(shared, "key", "left_semi"), "postings")
+    pairs = materialize(spark, _candidates(posts, classes), "pairs")
 
     # The closest partner of each class first: most other pairs then lie within a component and need no proof.
     closest = pairs.groupBy("b").agg(F.max(F.struct("matches", "a")).alias("best")).select("best.a", "b")
@@ -138,8 +202,16 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col
     side = lambda c: found.select(F.col("node").alias(c), F.col("component").alias(f"{c}_in"))
     apart = pairs.join(side("a"), "a", "left").join(side("b"), "b", "left").where("a_in IS NULL OR b_in IS NULL OR a_in <> b_in")
     apart = materialize(spark, apart.select("a", "b").join(closest, ["a", "b"], "left_anti"), "apart")
-    links = links.union(_confirmed(apart, texts, n, percent)).union(members.where("id <> class"))
-    found = materialize(spark, connected_components(links), "components")
+    links = materialize(spark, links.union(_confirmed(apart, texts, n, percent)), "confirmed")
+    compared, partners = closest.select("a", "b").union(apart), PARTNERS
+    while not posts.isEmpty():
+        met = materialize(spark, _apart(posts, classes, connected_components(links), partners, percent), "met")
+        new = materialize(spark, met.select("a", "b").distinct().join(compared, ["a", "b"], "left_anti"), "apart")
+        if not new.isEmpty():
+            links = materialize(spark, links.union(_confirmed(new, texts, n, percent)), "confirmed")
+        posts = materialize(spark, posts.join(met.where("more").select("key").distinct(), "key", "left_semi"), "postings")
+        compared, partners = compared.union(new), 8 * partners
+    found = materialize(spark, connected_components(links.union(members.where("id <> class"))), "components")
     out = signed.select("id", "n_shingles").join(found, F.col("id") == F.col("node"), "left")
     out = out.select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))
     return out.withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True)))
