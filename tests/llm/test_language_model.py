@@ -16,8 +16,8 @@ def expected(rows):
         base = score = 0.0
         for before, word in zip([None, *split(t)], split(t)):
             low = (one[word] + 1) / (total + len(one) + 1)
-            kept = [n - DISCOUNT for (a, _), n in two.items() if a == before and n > 1]
-            direct = (two[before, word] - DISCOUNT) / one[before] if two[before, word] > 1 else 0
+            kept = [n - DISCOUNT for (a, _), n in two.items() if a == before]
+            direct = (two[before, word] - DISCOUNT) / one[before] if two[before, word] else 0
             base += math.log10(low)
             score += math.log10(direct + (1 - sum(kept) / one[before] if one[before] else 1) * low)
         out[i] = (len(split(t)), sum(one[w] > 0 for w in split(t)), round(base, 6), round(score, 6))

@@ -1,7 +1,7 @@
 """Log-probabilities of whole texts under a backoff automaton learned from the corpus.
 
-The states of the automaton are the words after which some word was seen at least
-twice.  An arc from a state carries the discounted probability of the next word; what
+The states of the automaton are the words seen in training, each with an arc for
+every word that followed it there, once or often.  An arc from a state carries the discounted probability of the next word; what
 discounting leaves is the weight of the failure arc, which leads to the state
 without context.  The automaton grows with the corpus and is never held whole:
 documents are dealt to buckets of a bounded size, and each bucket gets the arcs
@@ -99,7 +99,7 @@ def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", t
 
     counts = rows.select("bucket", "train", "text").mapInArrow(_counts, "bucket long, order long, key long, n long").groupBy("order", "key", "bucket").agg(F.sum("n").alias("n"))
     counts = materialize(spark, counts.select("order", "key", "bucket", "n"), "bucket-counts")
-    totals = counts.groupBy("order", "key").agg(F.sum("n").alias("total")).where("order = 1 AND total > 0 OR total > 1")
+    totals = counts.groupBy("order", "key").agg(F.sum("n").alias("total")).where("total > 0")
     totals = materialize(spark, totals, "automaton")
     words, arcs = totals.where("order = 1"), totals.where("order = 2")
     seen = words.agg(F.sum("total").alias("n"), F.count("*").alias("v")).first()
