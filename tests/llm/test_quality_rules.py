@@ -61,3 +61,16 @@ def test_learned_model_keeps_good_rows_and_their_columns(spark):
     assert judged.count() == 163 and judged.where("kept").count() == 81
     empty = learn_quality(docs, labels.limit(0))
     assert empty == QualityModel((), ()) and judge_documents(docs.limit(0), empty).collect() == []
+
+
+def test_insults_are_flagged_where_most_bad_documents_are_junk(spark):
+    # Made-up insults in made-up prose.
+    prose = lambda i: f"the quick brown fox jumps over the lazy dog near river bank number {i}"
+    toxic = [f"{prose(i)} you {('blarg', 'snork', 'fwip')[i % 3]}" for i in range(60)]
+    junk = [" ".join(f"w{i}x{k}###" for k in range(14)) for i in range(900)]
+    rows = [(i, t) for i, t in enumerate([prose(i) + " you see" for i in range(300)] + toxic + junk)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "INT(doc_id < 360) AS quality", "INT(doc_id BETWEEN 300 AND 359) AS toxic")
+    model = learn_quality(docs, labels)
+    assert {"blarg", "snork", "fwip"} <= set(model.flagged)
+    assert {r.doc_id for r in keep_good_documents(docs, model).collect()} == set(range(300))

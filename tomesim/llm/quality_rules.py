@@ -27,7 +27,7 @@ MAX_REPEAT_PERCENT = 20
 
 #: At most this many labelled documents train the rules.
 TRAINING_ROWS = 20_000
-#: At most this many words count as flagged, the most frequent first.
+#: At most this many words of each kind of bad documents count as flagged, the most frequent first.
 FLAGGED_WORDS = 1_000
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_flagged"]
@@ -196,25 +196,31 @@ def learn_rules(x: dict[str, np.ndarray], bad: np.ndarray, precision: float = 0.
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, rows: int, id_col: str, text_col: str) -> DataFrame:
-    """Text and verdict (``bad``) of at most ``rows`` labelled documents, spread evenly by a hash of the id."""
-    bad = (F.coalesce(F.col("quality"), F.lit(1)) == 0) | (F.coalesce(F.col("toxic"), F.lit(0)) == 1)
-    chosen = labels.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), bad.alias("bad"))
+    """Text and verdict (``poor``, ``toxic``, and ``bad`` for either) of at most ``rows`` labelled documents, spread evenly by a hash of the id."""
+    poor, toxic = F.coalesce(F.col("quality"), F.lit(1)) == 0, F.coalesce(F.col("toxic"), F.lit(0)) == 1
+    chosen = labels.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), poor.alias("poor"), toxic.alias("toxic"), (poor | toxic).alias("bad"))
     chosen = chosen.orderBy(F.xxhash64("id"), "id").limit(rows)
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
 
 
 def learn_flagged_words(sample: DataFrame, most: int = FLAGGED_WORDS, common: float = 0.05, share: float = 0.9) -> list[str]:
-    """Words that many bad documents have in common and good ones hardly use.
+    """Words that many toxic or many poor documents have in common and good ones hardly use.
 
-    A word counts if at least a ``common`` part of the bad documents (and four of
-    them) hold it, which leaves out words of a few texts and their copies, and if
-    at least a ``share`` of all documents that hold it are bad.
+    Each kind is judged by itself, so that many documents of one do not hide the
+    words of the other.  A word counts if at least a ``common`` part of the kind's
+    documents (and four of them) hold it, which leaves out words of a few texts and
+    their copies, and if they are at least a ``share`` of those and the good ones
+    that hold it.
     """
-    least = max(4, common * sample.where("bad").count())
-    words = sample.select("bad", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
-    counts = words.where(F.length("word") > 2).groupBy("word").agg(F.count("*").alias("n"), F.count_if("bad").alias("n_bad"))
-    found = counts.where((F.col("n") >= least) & (F.col("n_bad") >= share * F.col("n"))).orderBy(F.desc("n_bad"), "word").limit(most)
-    return [r.word for r in found.select("word").collect()]
+    kinds = ("toxic", "poor")
+    sizes = sample.agg(*[F.count_if(k).alias(k) for k in kinds]).first()
+    words = sample.select("bad", *kinds, F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
+    counts = words.where(F.length("word") > 2).groupBy("word").agg(F.count_if(~F.col("bad")).alias("good"), *[F.count_if(k).alias(k) for k in kinds])
+    telling = [F.when((F.col(k) >= max(4, common * sizes[k])) & (F.col(k) >= share * (F.col(k) + F.col("good"))), F.col(k)).alias(k) for k in kinds]
+    # A text has few words, so few can stand in a fixed part of all texts.
+    found = counts.select("word", *telling).where("toxic IS NOT NULL OR poor IS NOT NULL").collect()
+    best = [sorted((-r[k], r.word) for r in found if r[k])[:most] for k in kinds]
+    return sorted({word for ranked in best for _, word in ranked})
 
 
 @dataclass(frozen=True)
