@@ -3,7 +3,7 @@ import random
 
 import numpy as np
 from tomesim.llm.repeated_bytes import remove_repeated_bytes
-from tomesim.llm.repeated_passages import repeated_passages
+from tomesim.llm.repeated_passages import common_passages, repeated_passages
 from tomesim.llm.windows import sliding_argmin
 
 
@@ -55,3 +55,12 @@ def test_shared_passages_are_found(spark):
     assert {r.doc_id for r in found} == {*range(3, 40, 2), 53}
     assert all(r.other_id < r.doc_id and r.n_words >= 50 and r.similarity >= 0.8 for r in found)
     assert repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_a_repeat_is_found_beside_a_shared_phrase():
+    rng = np.random.default_rng(4)
+    for n in range(46, 77):
+        passage, phrase = rng.integers(0, 2**62, n), rng.integers(0, 2**62, 2)
+        a, b = (np.concatenate([rng.integers(0, 2**62, 5), passage, rng.integers(0, 2**62, 10), phrase, rng.integers(0, 2**62, 5)]) for _ in range(2))
+        assert common_passages(a, b, 46, 0.8)[0][:2] == (5, 5)
+        assert common_passages(a, b, 46, 0.95) == [(5, 5, n, 1.0)]
