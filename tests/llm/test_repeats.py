@@ -57,6 +57,21 @@ def test_shared_passages_are_found(spark):
     assert repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_exact_copies_meet_behind_edited_versions(spark):
+    rng = random.Random(9)
+    words = lambda n: rng.choices([f"w{i}" for i in range(5000)], k=n)
+    rows = []
+    for p in range(20):
+        passage = words(60)
+        for i in range(5):
+            version = list(passage)
+            for at in (6, 21, 36, 51) if i < 3 else ():
+                version[at + rng.randrange(-4, 5)] = f"new{i}"
+            rows.append((p * 5 + i, " ".join(words(30) + version + words(30))))
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_id) for r in found if r.similarity > 0.9} == {(p * 5 + 4, p * 5 + 3) for p in range(20)}
+
+
 def test_a_repeat_is_found_beside_a_shared_phrase():
     rng = np.random.default_rng(4)
     for n in range(46, 77):
