@@ -1,8 +1,9 @@
+import hashlib
 import re
 import time
 
 import numpy as np
-from tomesim.llm.personal_data import find_spans, is_iban, mask_personal_data, passes_luhn, personal_spans
+from tomesim.llm.personal_data import document_personal_data, find_spans, is_iban, mask_personal_data, passes_luhn, personal_spans
 
 PATTERNS = [
     r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -78,3 +79,14 @@ def test_columns(spark):
     masked = mask_personal_data(docs).orderBy("spans").collect()
     assert [r.text for r in masked] == ["é mail <email>, then <ip>", None, None, ""]
     assert mask_personal_data(docs.limit(0)).count() == 0
+
+
+def test_documents_equal_a_search_of_the_whole_text(spark, data_dir):
+    kinds = ("email", "ip", "card", "phone")
+    for scale in ("sf0.001", "odd"):
+        docs = dict(spark.read.parquet(f"{data_dir}/{scale}/documents.parquet").select("doc_id", "text").collect())
+        for row in document_personal_data(spark, f"{data_dir}/{scale}").collect():
+            want = plain_spans(docs[row.doc_id])
+            joined = ",".join(f"{kinds[k]}:{a}:{b}" for k, a, b in want)
+            assert [row[f"n_{k}"] for k in kinds] == [sum(w[0] == i for w in want) for i in range(4)]
+            assert row.base_sha256 == hashlib.sha256(joined.encode()).hexdigest() and row.spans.startswith(joined)

@@ -201,6 +201,7 @@ def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Personal data of every document: how much of each fixed kind, a digest of those spans, and all spans."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     found = docs.select("doc_id", personal_spans(F.col("text")).alias("found"))
-    counts = [F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in FIXED_KINDS]
+    kinds = F.col("found.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in FIXED_KINDS]
     fixed = F.filter("found", lambda s: s["kind"].isin(*FIXED_KINDS))
     return found.select("doc_id", *counts, F.sha2(_joined(fixed), 256).alias("base_sha256"), _joined(F.col("found")).alias("spans"))
