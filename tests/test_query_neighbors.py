@@ -4,12 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tomesim.operators import distance
-from tomesim.operators.distance import nearest_documents, nearest_for_queries
-from tomesim.operators.neighbors import neighbor_listing
+from tomesim.operators.distance import distances_for_queries, nearest_documents, nearest_for_queries, pairwise_distances
+from tomesim.operators.neighbors import distance_lookup, neighbor_listing, symmetric_matrix
 from tomesim.operators.weights import document_list, tfidf_weights
 from tomesim.plans import console
 from tomesim.plans.shelf import Shelf
-from tomesim.plans.tables import document_counts
+from tomesim.plans.tables import document_counts, similar_documents_of_texts
 from tomesim.sources.tables import read_documents, read_table
 
 from shelf_samples import book, fetch_log
@@ -35,6 +35,29 @@ def test_numeric_keys(table_input, metric, blocks):
     assert _rows(got) == _rows(want)
 
 
+def test_many_queries_are_cut_into_blocks(table_input):
+    weights, docs = table_input
+    queries = docs.where("doc_id % 2 = 0")
+    near = nearest_for_queries(weights, docs, queries, 30, block_docs=25)
+    assert _rows(near) == _rows(nearest_documents(weights, docs, 30).join(queries, "doc_id", "left_semi"))
+    got = distances_for_queries(weights, docs, queries, block_docs=25)
+    want = distance_lookup(symmetric_matrix(pairwise_distances(weights, docs)), queries)
+    rounded = F.round("distance", 9).alias("distance")
+    assert _rows(got.select("doc_id", "neighbor_id", rounded)) == _rows(want.select("doc_id", "neighbor_id", rounded))
+    tiles = distance._query_tile_rows(docs, queries, "doc_id", 8, 4).groupBy("tile_i", "tile_j").count()
+    assert tiles.count() == 32 and tiles.agg(F.max("count")).first()[0] < 100
+
+
+def test_new_texts_do_not_depend_on_each_other(spark):
+    """Made-up texts; the new ones have keys of another kind than the documents."""
+    docs = spark.createDataFrame([(1, "red fox"), (2, "red hen hen"), (3, "blue fox"), (4, None), (5, "the red")], "doc_id long, text string")
+    rows = [("a", "Fox! fox"), ("a", None), ("b", "hen unheard"), ("c", "unheard"), (None, "fox"), ("a", "red")]
+    got = _rows(similar_documents_of_texts(spark, docs, spark.createDataFrame(rows, "query_id string, text string"), 3))
+    assert [r[:2] + r[3:] for r in got] == [("a", 1, 1), ("a", 2, 3), ("a", 3, 2), ("b", 1, 2), ("b", 2, 1), ("b", 3, 3)]
+    alone = similar_documents_of_texts(spark, docs, spark.createDataFrame(rows[2:3], "query_id string, text string"), 3)
+    assert _rows(alone) == got[3:]
+
+
 def test_string_keys_and_empty_vectors(spark, data_dir):
     shelf = Shelf.from_tables(spark, f"{data_dir}/odd")
     weights, docs = shelf.weights(), shelf.docs()

@@ -32,6 +32,11 @@ TITLE_TAG = "Title:"
 DEFAULT_TITLE = "UNKNOWN"
 
 
+def normalize_title(title: Column) -> Column:
+    """A title as book keys hold it: ASCII white space removed, lower-cased, punctuation and accents kept."""
+    return F.lower(F.regexp_replace(title, TOKEN_SEPARATOR, ""))
+
+
 def split_lines(content: Column) -> Column:
     """Array of the lines of ``content``, breaks removed.
 

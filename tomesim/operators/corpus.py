@@ -24,10 +24,7 @@ import re
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tomesim.functions.text import DEFAULT_TITLE, END_MARKER, START_MARKER, TITLE_TAG
-
-# ASCII white space, removed from titles (Java's \s).
-_TITLE_SPACE = r"[ \t\n\x0B\f\r]"
+from tomesim.functions.text import DEFAULT_TITLE, END_MARKER, START_MARKER, TITLE_TAG, normalize_title
 
 
 def assign_titles(
@@ -45,7 +42,7 @@ def assign_titles(
         "flag", F.coalesce(F.last("marker", ignorenulls=True).over(upto), F.lit(False))
     )
     after_tag = F.element_at(F.split(line, re.escape(tag), -1), 2)
-    title = F.lower(F.regexp_replace(after_tag, _TITLE_SPACE, ""))
+    title = normalize_title(after_tag)
     header = F.col("marker").isNull() & ~F.col("flag") & line.contains(tag)
     with_title = with_flag.withColumn("title", F.when(header & (title != ""), title))
     return with_title.select(

@@ -39,6 +39,7 @@ from tomesim.functions import numeric as _numeric
 from tomesim.functions.numeric import DISTANCE_DIGITS, round_distance
 from tomesim.operators import tiles as _tiles
 from tomesim.operators.tiles import run_tile
+from tomesim.session import materialize
 
 # The kernel travels to the Python workers by value, so executors need
 # NumPy and pandas but not this package.
@@ -111,51 +112,51 @@ def _tile_rows(weights: DataFrame, docs: DataFrame, blocks: int, hashed_terms: b
     )
 
 
-# Block number of the query documents in a query-restricted tiling.
-_QUERY_BLOCK = -1
+def _query_tile_rows(corpus: DataFrame, asked: DataFrame, key: str, blocks: int, asked_blocks: int) -> DataFrame:
+    """Tiles of a block of queries with a block of the corpus, over two tables of vectors.
 
-
-def _query_tile_rows(weights: DataFrame, docs: DataFrame, queries: DataFrame, blocks: int, hashed_terms: bool) -> DataFrame:
-    """Tiles ``(query block, j)``: every document once, in its own block's tile; query documents in every tile.
-
-    Only the query documents are copied (``blocks`` times), so the cost is
-    the queries times the corpus rather than the corpus squared.
+    Query blocks have negative numbers.  Every vector is copied once per block
+    of the other side, so the cost is the queries times the corpus, and a tile
+    is bounded however many queries there are.
     """
-    vectors = _vectors(weights, docs, hashed_terms)
-    corpus = vectors.select(
-        F.lit(_QUERY_BLOCK).alias("tile_i"), _block_of(blocks).alias("tile_j"), _block_of(blocks).alias("blk"),
-        "doc_id", "terms", "weights",
-    )
-    asked = vectors.join(queries.select("doc_id").distinct(), "doc_id", "left_semi").select(
-        F.lit(_QUERY_BLOCK).alias("tile_i"),
-        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("tile_j"),
-        F.lit(_QUERY_BLOCK).alias("blk"),
-        "doc_id", "terms", "weights",
-    )
-    return corpus.unionByName(asked)
+    mine = (-1 - F.pmod(F.xxhash64(key), F.lit(asked_blocks))).cast("int")
+    known = corpus.select(
+        F.explode(F.sequence(F.lit(-asked_blocks), F.lit(-1))).alias("tile_i"), "*", _block_of(blocks).alias("tile_j")
+    ).withColumn("blk", F.col("tile_j"))
+    queries = asked.select(
+        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("tile_j"), "*", mine.alias("tile_i")
+    ).withColumn("blk", F.col("tile_i"))
+    return known.unionByName(queries, allowMissingColumns=True)
 
 
-def _tiled(weights, docs, metric, mode, k, blocks, digits, queries=None):
+def _tiled(weights, docs, metric, mode, k, blocks, digits, rows=None, query_type=None):
     key_type = docs.schema["doc_id"].dataType
     if mode == "pairs":
         names = ("doc_a", "doc_b", "distance")
     else:
         names = ("doc_id", "neighbor_id", "distance")
     schema = T.StructType(
-        [T.StructField(names[0], key_type), T.StructField(names[1], key_type), T.StructField(names[2], T.DoubleType())]
+        [T.StructField(names[0], query_type or key_type), T.StructField(names[1], key_type), T.StructField(names[2], T.DoubleType())]
     )
 
     def kernel(table):
         return run_tile(table, metric, mode, k, digits)
 
-    hashed = term_ids_are_exact(weights)
-    if queries is None:
-        rows = _tile_rows(weights, docs, blocks, hashed)
-    else:
-        rows = _query_tile_rows(weights, docs, queries, blocks, hashed)
+    if rows is None:
+        rows = _tile_rows(weights, docs, blocks, term_ids_are_exact(weights))
     return rows.groupBy("tile_i", "tile_j").applyInArrow(kernel, schema)
 
 
+def _tiled_queries(weights, docs, queries, metric, mode, k, blocks, digits, block_docs):
+    """Tiles of the corpus with its own documents named in ``queries.doc_id``."""
+    asked = materialize(weights.sparkSession, queries.select("doc_id").where("doc_id IS NOT NULL").distinct(), "asked")
+    if blocks is None:
+        blocks = block_count(docs.count(), block_docs)
+    vectors = _vectors(weights, docs, term_ids_are_exact(weights))
+    rows = _query_tile_rows(vectors, vectors.join(asked, "doc_id", "left_semi"), "doc_id", blocks, block_count(asked.count(), block_docs))
+    return _tiled(weights, docs, metric, mode, k, blocks, digits, rows)
+
+
 def _overlaps(weights: DataFrame) -> DataFrame:
     """Per pair ``doc_a < doc_b`` sharing a term: ``dot``, ``shared_sq_a``, ``shared_sq_b``."""
     a = weights.select(F.col("doc_id").alias("doc_a"), "term", F.col("weight").alias("w_a"))
@@ -248,9 +249,11 @@ def nearest_documents(
     if blocks is None:
         blocks = block_count(docs.count())
     candidates = _tiled(weights, docs, metric, "top_k", k, blocks, digits)
-    return rank_neighbors(candidates, k, digits).select(
-        "doc_id", "neighbor_id", "distance", F.col("rank").cast("int").alias("rank")
-    )
+    return _ranked(candidates, k, digits)
+
+
+def _ranked(candidates: DataFrame, k: int, digits: int) -> DataFrame:
+    return rank_neighbors(candidates, k, digits).withColumn("rank", F.col("rank").cast("int"))
 
 
 def nearest_for_queries(
@@ -261,17 +264,46 @@ def nearest_for_queries(
     metric: str = "one_sided",
     blocks: int | None = None,
     digits: int = DISTANCE_DIGITS,
+    block_docs: int = DEFAULT_BLOCK_DOCS,
 ) -> DataFrame:
     """``(doc_id, neighbor_id, distance, rank)`` for the documents listed in ``queries.doc_id`` only.
 
     Equal to the rows of :func:`nearest_documents` for those documents, at
-    the cost of the queries times the corpus: the corpus is cut into blocks
-    once and each query document meets every block in one tile.
+    the cost of the queries times the corpus: both are cut into blocks, and
+    each block of queries meets each block of the corpus in one tile.
     """
     _check(metric, "tiled")
-    if blocks is None:
-        blocks = block_count(docs.count())
-    candidates = _tiled(weights, docs, metric, "query_top_k", k, blocks, digits, queries)
-    return rank_neighbors(candidates, k, digits).select(
-        "doc_id", "neighbor_id", "distance", F.col("rank").cast("int").alias("rank")
-    )
+    return _ranked(_tiled_queries(weights, docs, queries, metric, "query_top_k", k, blocks, digits, block_docs), k, digits)
+
+
+def distances_for_queries(
+    weights: DataFrame, docs: DataFrame, queries: DataFrame, metric: str = "one_sided", block_docs: int = DEFAULT_BLOCK_DOCS
+) -> DataFrame:
+    """``(doc_id, neighbor_id, distance)``: the rows of the mirrored distance matrix for ``queries.doc_id``, without the diagonal."""
+    _check(metric, "tiled")
+    return _tiled_queries(weights, docs, queries, metric, "query_pairs", 0, None, DISTANCE_DIGITS, block_docs)
+
+
+def nearest_for_new_texts(
+    new_weights: DataFrame,
+    weights: DataFrame,
+    docs: DataFrame,
+    k: int = 30,
+    digits: int = DISTANCE_DIGITS,
+    block_docs: int = DEFAULT_BLOCK_DOCS,
+) -> DataFrame:
+    """``(query_id, doc_id, distance, rank)``: the ``k`` documents nearest to each text from outside the corpus.
+
+    ``new_weights`` has ``(query_id, term, weight)`` with the corpus's own
+    term weights.  The distance sums over the terms of the new text, so it is
+    the one-sided distance with that text first; the corpus stays as it is.
+    """
+    spark = weights.sparkSession
+    new_weights = materialize(spark, new_weights, "new-weights")
+    hashed = term_ids_are_exact(weights.select("term").union(new_weights.select("term")))
+    texts = new_weights.select(F.col("query_id").alias("doc_id")).distinct()
+    asked = _vectors(new_weights.withColumnRenamed("query_id", "doc_id"), texts, hashed).withColumnRenamed("doc_id", "query_id")
+    blocks = block_count(docs.count(), block_docs)
+    rows = _query_tile_rows(_vectors(weights, docs, hashed), asked, "query_id", blocks, block_count(texts.count(), block_docs))
+    near = _tiled(weights, docs, "one_sided", "query_top_k", k, blocks, digits, rows, new_weights.schema["query_id"].dataType)
+    return _ranked(near, k, digits).select(F.col("doc_id").alias("query_id"), F.col("neighbor_id").alias("doc_id"), "distance", "rank")

@@ -51,6 +51,18 @@ def neighbor_listing(neighbours: DataFrame) -> DataFrame:
     )
 
 
+def changed_neighbors(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``(doc_id, neighbor_id, change)``: pairs ``dropped`` from the old lists and ``added`` by the new ones.
+
+    Each list names a pair once.  Pairs in both give no row, whatever their
+    distances and ranks.  Both lists go through one shuffle.
+    """
+    pair = ["doc_id", "neighbor_id"]
+    sides = old.select(*pair, F.lit(1).alias("side")).unionByName(new.select(*pair, F.lit(2).alias("side")))
+    change = F.when(F.col("sides") == 1, "dropped").when(F.col("sides") == 2, "added")
+    return sides.groupBy(*pair).agg(F.sum("side").alias("sides")).where("sides < 3").select(*pair, change.alias("change"))
+
+
 def distance_lookup(matrix: DataFrame, query_ids: DataFrame) -> DataFrame:
     """Matrix rows of the requested documents (``query_ids.doc_id``), without the self row."""
     wanted = query_ids.select("doc_id").where(F.col("doc_id").isNotNull()).distinct()

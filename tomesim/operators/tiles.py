@@ -65,9 +65,9 @@ class _Side:
         return out
 
 
-def _flat(part: pa.Table):
+def _flat(part: pa.Table, key: str):
     """Keys, per-document lengths, flat term ids and flat weights of a block."""
-    keys = part.column("doc_id").to_numpy(zero_copy_only=False)
+    keys = part.column(key).to_numpy(zero_copy_only=False)
     terms = part.column("terms").combine_chunks()
     weights = part.column("weights").combine_chunks()
     lengths = pc.list_value_length(terms).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -76,14 +76,14 @@ def _flat(part: pa.Table):
     return keys, lengths, flat_terms, flat_weights
 
 
-def _sides(table: pa.Table, same_block: bool, tile_i: int):
-    """The two sides of a tile, with term codes shared between them."""
+def _sides(table: pa.Table, same_block: bool, tile_i: int, first_key: str = "doc_id"):
+    """The two sides of a tile, with term codes shared between them; ``first_key`` names the first side's keys."""
     if same_block:
         parts = [table]
     else:
         in_a = pc.equal(table.column("blk"), tile_i)
         parts = [table.filter(in_a), table.filter(pc.invert(in_a))]
-    flats = [_flat(p) for p in parts]
+    flats = [_flat(p, key) for p, key in zip(parts, (first_key, "doc_id"))]
     codes, uniques = pd.factorize(np.concatenate([f[2] for f in flats]))
     n_terms = len(uniques)
     sides = []
@@ -174,16 +174,18 @@ def pair_sums(a: _Side, b: _Side, n_terms: int, want_sh: bool):
     return dot, sh_a, sh_b
 
 
-def tile_distances(a: _Side, b: _Side, n_terms: int, metric: str, same_block: bool):
+def tile_distances(a: _Side, b: _Side, n_terms: int, metric: str, new_texts: bool = False):
     """Distance matrix of the tile (NaN where the pair has no distance) and key ranks.
 
     Returns ``(dist, rank_a, rank_b)``; ranks order the keys of both sides
     together so that ``rank_a[i] < rank_b[j]`` means ``a.keys[i] < b.keys[j]``.
+    With ``new_texts``, the first side holds texts from outside the corpus,
+    whose keys are not comparable and come first.
     """
     one_sided = metric == "one_sided"
     dot, sh_a, sh_b = pair_sums(a, b, n_terms, want_sh=one_sided)
-    all_keys = np.unique(np.concatenate([a.keys, b.keys]))
-    rank_a = np.searchsorted(all_keys, a.keys)
+    all_keys = np.unique(b.keys if new_texts else np.concatenate([a.keys, b.keys]))
+    rank_a = np.full(a.n, -1) if new_texts else np.searchsorted(all_keys, a.keys)
     rank_b = np.searchsorted(all_keys, b.keys)
     if one_sided:
         a_first = rank_a[:, None] < rank_b[None, :]
@@ -285,16 +287,20 @@ def run_tile(table: pa.Table, metric: str, mode: str, k: int, digits: int = DIST
     integer ids or strings) and their weights as two aligned lists, empty for
     an empty vector.  ``mode`` is ``"pairs"`` (every pair ``doc_a < doc_b``
     with its raw distance), ``"top_k"`` (each document's best ``k``
-    partners in the tile, both directions, distances rounded to ``digits``)
-    or ``"query_top_k"`` (the same for the documents of block ``tile_i``
-    only, which then holds the query documents).
+    partners in the tile, both directions, distances rounded to ``digits``),
+    ``"query_top_k"`` (the same for the documents of block ``tile_i``
+    only, which then holds the query documents) or ``"query_pairs"`` (every
+    partner of those with its raw distance).  A column ``query_id`` marks
+    queries from outside the corpus: they have that key instead of ``doc_id``.
     """
     tile_i = table.column("tile_i")[0].as_py()
     tile_j = table.column("tile_j")[0].as_py()
     same_block = tile_i == tile_j
-    a, b, n_terms = _sides(table, same_block, tile_i)
+    new_texts = "query_id" in table.column_names
+    first_key = "query_id" if new_texts else "doc_id"
+    a, b, n_terms = _sides(table, same_block, tile_i, first_key)
     key_type = table.schema.field("doc_id").type
-    dist, rank_a, rank_b = tile_distances(a, b, n_terms, metric, same_block)
+    dist, rank_a, rank_b = tile_distances(a, b, n_terms, metric, new_texts)
 
     if mode == "pairs":
         keep = ~np.isnan(dist)
@@ -312,19 +318,20 @@ def run_tile(table: pa.Table, metric: str, mode: str, k: int, digits: int = DIST
             }
         )
 
-    rows, cols = _row_top_k(dist, rank_b, k, digits)
+    rows, cols = np.nonzero(~np.isnan(dist)) if mode == "query_pairs" else _row_top_k(dist, rank_b, k, digits)
     doc = [a.keys[rows]]
     nbr = [b.keys[cols]]
     val = [dist[rows, cols]]
-    if not same_block and mode != "query_top_k":
+    if not same_block and mode == "top_k":
         rows_t, cols_t = _row_top_k(dist.T, rank_a, k, digits)
         doc.append(b.keys[rows_t])
         nbr.append(a.keys[cols_t])
         val.append(dist.T[rows_t, cols_t])
+    distance = np.concatenate(val)
     return pa.table(
         {
-            "doc_id": pa.array(np.concatenate(doc), type=key_type),
+            "doc_id": pa.array(np.concatenate(doc), type=table.schema.field(first_key).type),
             "neighbor_id": pa.array(np.concatenate(nbr), type=key_type),
-            "distance": pa.array(round_distance_np(np.concatenate(val), digits), type=pa.float64()),
+            "distance": pa.array(distance if mode == "query_pairs" else round_distance_np(distance, digits), type=pa.float64()),
         }
     )

@@ -14,8 +14,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tomesim.operators.neighbors import document_catalog, nearest_neighbors, neighbor_listing
+from tomesim.functions.text import normalize_title
+from tomesim.operators.followed import followed_lookups
+from tomesim.operators.neighbors import changed_neighbors, document_catalog, nearest_neighbors, neighbor_listing
 from tomesim.operators.skew import salted_join
+from tomesim.operators.spelling import nearest_spellings
+from tomesim.plans.shelf import SIMILAR_BOOKS_FROM_FILES_SQL, Shelf
+from tomesim.session import materialize
 from tomesim.sources.lookups import distinct_lookups
 from tomesim.sources.matrix_file import load_matrix_file, matrix_file_quarantine
 from tomesim.sources.tables import read_table
@@ -80,13 +85,36 @@ def lookup_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def answer_lookups_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged lookup answered from distances computed on the shelf itself, for the typed books only."""
-    from tomesim.plans.shelf import Shelf
-
     lookups = read_table(spark, tables_dir, "title_lookups")
     asked = lookups.select(F.col("typed").alias("doc_id"))
     return answers(lookups, neighbor_listing(Shelf.from_tables(spark, tables_dir).neighbours_of(asked)))
 
 
+def suggest_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(typed, suggestion, edits)``: for every typed title that names no loaded book, the key spelled most like it.
+
+    Titles are compared as keys are written, without white space and case.
+    Values of white space alone get no suggestion.
+    """
+    matrix = materialize(spark, loaded_matrix(spark, tables_dir).select("doc_id").distinct(), "keys")
+    missed = misses(read_table(spark, tables_dir, "title_lookups"), matrix).where("typed IS NOT NULL").select("typed").distinct()
+    typed = materialize(spark, missed.withColumn("form", normalize_title(F.col("typed"))).where("form <> ''"), "misses")
+    keys = matrix.select(normalize_title(F.col("doc_id")).alias("form"), F.col("doc_id").alias("key"))
+    return typed.join(nearest_spellings(typed, keys), "form").select("typed", F.col("key").alias("suggestion"), "edits")
+
+
+def followed_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(doc_id, n_lookups, n_followed)``: how often users went on to a book recommended for the one they asked about."""
+    matrix = materialize(spark, loaded_matrix(spark, tables_dir), "matrix")
+    return followed_lookups(distinct_lookups(read_table(spark, tables_dir, "title_lookups")), matrix, matrix_listing(matrix))
+
+
+def changed_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(doc_id, neighbor_id, change)``: recommendations dropped and added if the shelf replaced the stored distance file."""
+    stored = nearest_neighbors(loaded_matrix(spark, tables_dir), 30, digits=None)
+    return changed_neighbors(stored, Shelf.from_tables(spark, tables_dir).neighbours(30))
+
+
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -193,3 +221,20 @@ FROM (SELECT DISTINCT lookup_id, session_id, typed, asked_at FROM title_lookups)
 WHERE typed IS NOT NULL
 GROUP BY 1, 2
 """
+
+FOLLOWED_RECOMMENDATIONS_SQL = LOADED_MATRIX_SQL + """
+, asked AS (
+  SELECT DISTINCT lookup_id, session_id, typed, asked_at FROM title_lookups
+  WHERE typed IN (SELECT doc_id FROM matrix))
+SELECT a.typed AS doc_id, count(*)::BIGINT AS n_lookups,
+       count(*) FILTER (WHERE EXISTS (
+         SELECT 1 FROM asked b JOIN nn ON nn.doc_id = a.typed AND nn.neighbor_id = b.typed
+         WHERE b.session_id = a.session_id AND (b.asked_at, b.lookup_id) > (a.asked_at, a.lookup_id)))::BIGINT AS n_followed
+FROM asked a GROUP BY 1
+"""
+CHANGED_RECOMMENDATIONS_SQL = f"""
+WITH old_lists AS ({LOADED_MATRIX_SQL} SELECT doc_id, neighbor_id FROM nn),
+new_lists AS (SELECT doc_id, neighbor_id FROM ({SIMILAR_BOOKS_FROM_FILES_SQL}))
+SELECT *, 'dropped' AS change FROM (SELECT * FROM old_lists EXCEPT SELECT * FROM new_lists)
+UNION ALL SELECT *, 'added' FROM (SELECT * FROM new_lists EXCEPT SELECT * FROM old_lists)
+"""

@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from tomesim.operators import weights as W
 from tomesim.operators.corpus import assign_titles, extract_body
-from tomesim.operators.distance import block_count, nearest_documents, nearest_for_queries, pairwise_distances
+from tomesim.operators.distance import block_count, distances_for_queries, nearest_documents, nearest_for_queries, pairwise_distances
 from tomesim.operators.neighbors import (
     document_catalog,
     missing_documents,
-    distance_lookup,
     neighbor_listing,
     symmetric_matrix,
 )
@@ -85,10 +84,17 @@ class Shelf:
     def neighbours(self, k: int = 30, metric: str = "one_sided") -> DataFrame:
         return nearest_documents(self.weights(), self.docs(), k, metric, blocks=self.blocks())
 
+    def named_in(self, asked: DataFrame) -> DataFrame:
+        """The books of the shelf among the keys in ``asked.doc_id``."""
+        return self.docs().join(asked.where("doc_id IS NOT NULL").distinct(), "doc_id", "left_semi")
+
     def neighbours_of(self, asked: DataFrame, k: int = 30) -> DataFrame:
         """The ``k`` nearest books of the books named in ``asked.doc_id`` only."""
-        queries = self.docs().join(asked.where("doc_id IS NOT NULL").distinct(), "doc_id", "left_semi")
-        return nearest_for_queries(self.weights(), self.docs(), queries, k, blocks=self.blocks())
+        return nearest_for_queries(self.weights(), self.docs(), self.named_in(asked), k, blocks=self.blocks())
+
+    def distances_of(self, asked: DataFrame) -> DataFrame:
+        """The distances of the books named in ``asked.doc_id`` to all others."""
+        return distances_for_queries(self.weights(), self.docs(), self.named_in(asked))
 
 
 def _shelf(spark: SparkSession, tables_dir: str) -> Shelf:
@@ -231,8 +237,8 @@ def _typed_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shelf_distance_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    matrix = symmetric_matrix(_shelf(spark, tables_dir).distances())
-    return distance_lookup(matrix, _typed_keys(spark, tables_dir))
+    """The matrix rows of the books users asked for; only those books are compared with the shelf."""
+    return _shelf(spark, tables_dir).distances_of(_typed_keys(spark, tables_dir))
 
 
 def shelf_missing_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
