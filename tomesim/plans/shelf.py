@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tomesim.operators import weights as W
 from tomesim.operators.corpus import assign_titles, extract_body
 from tomesim.operators.distance import block_count, distances_for_queries, nearest_documents, nearest_for_queries, pairwise_distances
+from tomesim.operators.grouping import group_documents
 from tomesim.operators.neighbors import (
     document_catalog,
     missing_documents,
@@ -260,6 +261,11 @@ def similar_books_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _shelf(spark, tables_dir).neighbours(30)
 
 
+def group_books(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(doc_id, group_id)``: the shelf in 12 groups of books with similar content, to browse without knowing a title."""
+    return group_documents(_shelf(spark, tables_dir).counts())
+
+
 # DuckDB reference SQL over a view ``book_files``.  The first part derives
 # the current files, their lines, the title in force and the body text; the
 # queries below extend it.
