@@ -223,13 +223,15 @@ def _lookup(side: _Side, docs: np.ndarray, terms: np.ndarray, n_terms: int) -> n
     return np.where(keys[pos] == probe, side.w[pos], 0.0)
 
 
+def _ranges(starts: np.ndarray, counts: np.ndarray):
+    """The positions of several ranges in a row, and the range each belongs to."""
+    which = np.repeat(np.arange(len(starts)), counts)
+    return np.arange(len(which)) + (starts - np.cumsum(counts) + counts)[which], which
+
+
 def _spread(side: _Side, docs: np.ndarray):
     """All entries of the given documents: ``(pair index, term, weight)``."""
-    counts = side.nnz[docs]
-    total = int(counts.sum())
-    pair = np.repeat(np.arange(len(docs)), counts)
-    offset = np.arange(total) - np.repeat(np.cumsum(counts) - counts, counts)
-    entry = np.repeat(side.start[docs], counts) + offset
+    entry, pair = _ranges(side.start[docs], side.nnz[docs])
     return pair, side.term[entry], side.w[entry]
 
 
@@ -335,3 +337,61 @@ def run_tile(table: pa.Table, metric: str, mode: str, k: int, digits: int = DIST
             "distance": pa.array(distance if mode == "query_pairs" else round_distance_np(distance, digits), type=pa.float64()),
         }
     )
+
+
+def run_candidate_tile(table: pa.Table, k: int, top_terms: int, candidates: int, digits: int = DISTANCE_DIGITS) -> pa.Table:
+    """Each query's ``k`` best partners among its most promising documents of a tile, by exact Euclidean distance.
+
+    A document's promise is its squared length less twice its product with the
+    ``top_terms`` heaviest terms of the query, so only the postings of those
+    terms are read; documents that share none of them rank by their length.
+    The ``candidates`` best are then measured over all their terms.
+    """
+    a, b, n_terms = _sides(table, False, table.column("tile_i")[0].as_py())
+    order = np.argsort(b.term, kind="stable")
+    posted, posted_weight = b.doc[order], b.w[order]
+    first = np.searchsorted(b.term[order], np.arange(n_terms + 1))
+    key_order = np.argsort(np.argsort(b.keys, kind="stable"), kind="stable")
+    query = np.zeros(n_terms)
+    found = [[], [], []]
+    for q in range(a.n):
+        own = slice(a.start[q], a.start[q] + a.nnz[q])
+        terms, weight = a.term[own], a.w[own]
+        heavy = np.argpartition(-weight, top_terms)[:top_terms] if len(weight) > top_terms else np.arange(len(weight))
+        at, which = _ranges(first[terms[heavy]], first[terms[heavy] + 1] - first[terms[heavy]])
+        promise = b.sq - 2 * np.bincount(posted[at], weights=weight[heavy][which] * posted_weight[at], minlength=b.n)
+        near = np.argpartition(promise, candidates)[:candidates] if b.n > candidates else np.arange(b.n)
+        near = near[b.keys[near] != a.keys[q]]
+        query[terms] = weight
+        entry, pair = _ranges(b.start[near], b.nnz[near])
+        other = query[b.term[entry]]
+        query[terms] = 0.0
+        square = np.bincount(pair, weights=(b.w[entry] - other) ** 2, minlength=len(near))
+        shared = np.bincount(pair, weights=other != 0, minlength=len(near))
+        rest = a.sq[q] - np.bincount(pair, weights=other * other, minlength=len(near))
+        distance = np.sqrt(square + np.where(shared == len(terms), 0.0, np.maximum(rest, 0.0)))
+        best = np.lexsort((key_order[near], rounded_units_np(distance, digits)))[:k]
+        found[0].append(np.full(len(best), q))
+        found[1].append(near[best])
+        found[2].append(distance[best])
+    rows, cols, distance = (np.concatenate([np.zeros(0, kind), *f]) for f, kind in zip(found, (int, int, float)))
+    key_type = table.schema.field("doc_id").type
+    return pa.table(
+        {
+            "doc_id": pa.array(a.keys[rows], type=key_type),
+            "neighbor_id": pa.array(b.keys[cols], type=key_type),
+            "distance": pa.array(round_distance_np(distance, digits), type=pa.float64()),
+        }
+    )
+
+
+def one_sided_pair_distances(terms_a: pa.Array, weights_a: pa.Array, terms_b: pa.Array, weights_b: pa.Array) -> pa.Array:
+    """One-sided distance of each pair of sparse vectors, summed term by term over those of the first."""
+    out = []
+    for row in zip(terms_a, weights_a, terms_b, weights_b):
+        t, w, u, v = (x.values.to_numpy(zero_copy_only=False) for x in row)
+        _, i, j = np.intersect1d(t, u, assume_unique=True, return_indices=True)
+        diff = w.copy()
+        diff[i] -= v[j]
+        out.append(float(np.sqrt(diff @ diff)))
+    return pa.array(out, pa.float64())
