@@ -1,11 +1,15 @@
 """The counts upsert equals a recount of the current files, through replays and stopped merges."""
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from tomesim.operators.corpus import assign_titles, extract_body
 from tomesim.operators.terms import document_terms, term_counts
-from tomesim.plans.refresh import create_store, read_store, refresh_counts
-from tomesim.sources.shelf import corpus_lines, current_book_files
+from tomesim.plans.refresh import STORE_TABLES, create_store, read_store, refresh_counts
+from tomesim.sources.parts import PartStore
+from tomesim.sources.shelf import corpus_lines, current_book_files, merge_shelf
 from tomesim.sources.versions import next_version_path
 
 from shelf_samples import book
@@ -56,3 +60,53 @@ def test_merges_equal_a_recount(spark, tmp_path):
     extra = _log(spark, [(8, "a.txt", "2026-09-01 00:00:00", book("Keeper", "lantern keeper"))])
     assert _rows(read_store(spark, root, "counts")) == _recount(everything)
     assert _rows(refresh_counts(spark, root, extra)) == _recount(everything.unionByName(extra))
+
+
+@pytest.fixture(scope="module")
+def hundred(spark):
+    """Made-up books, one file each, with a distinct title."""
+    return _log(spark, [(i, f"{i}.txt", "2026-01-01 00:00:00", book(f"Book {i}", f"word{i} lantern")) for i in range(100)])
+
+
+def _later(spark, file_id, path, title, text):
+    return _log(spark, [(file_id, path, "2026-02-01 00:00:00", book(title, text))])
+
+
+def test_a_merge_writes_only_the_parts_it_touches(spark, tmp_path, hundred):
+    root = str(tmp_path / "store")
+    create_store(spark, root, hundred, parts=40)
+    before = PartStore(spark, root, STORE_TABLES).places
+    change = _later(spark, 500, "7.txt", "Book 9", "lantern fog")
+    assert _rows(refresh_counts(spark, root, change)) == _recount(hundred.unionByName(change))
+    after = PartStore(spark, root, STORE_TABLES).places
+    changed = {name: [p for p in range(40) if before[name].get(p) != after[name].get(p)] for name in STORE_TABLES}
+    assert len(changed["shelf"]) == len(changed["path_counts"]) == 1 and 1 <= len(changed["counts"]) <= 2
+    written = {f for name in STORE_TABLES for f in os.listdir(f"{root}/v=1/{name}") if f.startswith("_part=")}
+    assert len(written) <= 3
+    refresh_counts(spark, root, change)  # nothing newer, so no version is written
+    assert not os.path.exists(f"{root}/v=2")
+
+
+def test_a_part_may_lose_all_its_rows(spark, tmp_path):
+    root = str(tmp_path / "store")
+    create_store(spark, root, _later(spark, 1, "a.txt", "Moor", "fog"))
+    gone = _log(spark, [(2, "a.txt", "2026-03-01 00:00:00", None)])
+    assert _rows(refresh_counts(spark, root, gone)) == [] == _rows(read_store(spark, root, "counts"))
+    back = _log(spark, [(3, "a.txt", "2026-04-01 00:00:00", book("Moor", "fog fog"))])
+    assert _rows(refresh_counts(spark, root, back)) == [("moor", "fog", 2)]
+
+
+def test_stored_shelf_keeps_the_latest_version_of_every_path(spark, tmp_path, hundred):
+    root = str(tmp_path / "shelf")
+    merge_shelf(spark, root, hundred)
+    change = _later(spark, 500, "7.txt", "Book 9", "new").unionByName(_log(spark, [(501, "8.txt", "2025-01-01 00:00:00", "old"), (502, "new.txt", "2026-01-01 00:00:00", "")]))
+    want = sorted(map(tuple, current_book_files(hundred.unionByName(change)).collect()))
+    for _ in range(2):
+        assert sorted(map(tuple, merge_shelf(spark, root, change).collect())) == want
+    assert len([f for f in os.listdir(f"{root}/v=1/files") if f.startswith("_part=")]) <= 3
+
+
+def test_text_moves_once_on_the_way_to_the_titles(hundred):
+    titled = assign_titles(corpus_lines(current_book_files(hundred)))
+    plan = titled._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(path") == 1 == plan.count("Exchange")

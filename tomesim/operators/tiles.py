@@ -364,12 +364,17 @@ def run_candidate_tile(table: pa.Table, k: int, top_terms: int, candidates: int,
         near = near[b.keys[near] != a.keys[q]]
         query[terms] = weight
         entry, pair = _ranges(b.start[near], b.nnz[near])
-        other = query[b.term[entry]]
+        products = np.bincount(pair, weights=b.w[entry] * query[b.term[entry]], minlength=len(near))
+        square = a.sq[q] + b.sq[near] - 2 * products
+        close = np.flatnonzero(square <= REFINE_SHARE * (a.sq[q] + b.sq[near]))
+        if len(close):  # summed term by term, since the norms cancel
+            entry, pair = _ranges(b.start[near[close]], b.nnz[near[close]])
+            other = query[b.term[entry]]
+            rest = a.sq[q] - np.bincount(pair, weights=other * other, minlength=len(close))
+            rest[np.bincount(pair, weights=other != 0, minlength=len(close)) == len(terms)] = 0.0
+            square[close] = np.bincount(pair, weights=(b.w[entry] - other) ** 2, minlength=len(close)) + np.maximum(rest, 0.0)
         query[terms] = 0.0
-        square = np.bincount(pair, weights=(b.w[entry] - other) ** 2, minlength=len(near))
-        shared = np.bincount(pair, weights=other != 0, minlength=len(near))
-        rest = a.sq[q] - np.bincount(pair, weights=other * other, minlength=len(near))
-        distance = np.sqrt(square + np.where(shared == len(terms), 0.0, np.maximum(rest, 0.0)))
+        distance = np.sqrt(square)
         best = np.lexsort((key_order[near], rounded_units_np(distance, digits)))[:k]
         found[0].append(np.full(len(best), q))
         found[1].append(near[best])

@@ -25,8 +25,8 @@ from tomesim.operators.neighbors import (
 )
 from tomesim.operators.pairs import align_terms, document_pairs
 from tomesim.operators.terms import document_terms, normalize_terms, term_counts, tokenize
-from tomesim.session import materialize, work_folder
-from tomesim.sources.shelf import corpus_lines, current_book_files, fetch_log_from_files, merge_shelf
+from tomesim.session import materialize
+from tomesim.sources.shelf import corpus_lines, current_book_files, fetch_log_from_files
 from tomesim.sources.tables import read_table
 
 
@@ -105,12 +105,6 @@ def _shelf(spark: SparkSession, tables_dir: str) -> Shelf:
 # Snapshot, lines, titles, bodies, tokens and counts.
 
 
-def current_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current version of every path, merged into a stored shelf table keyed by path."""
-    fetches = read_table(spark, tables_dir, "book_files")
-    return merge_shelf(spark, work_folder(spark, "shelf"), fetches, exists=False)
-
-
 def read_corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(path, line_no, line)`` of every current file."""
     return _shelf(spark, tables_dir).lines()

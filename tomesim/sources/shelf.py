@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomesim.functions.text import split_lines
+from tomesim.sources.parts import PartStore
 
 FILE_COLUMNS = ("file_id", "path", "fetched_at", "content")
 
@@ -22,30 +23,28 @@ def current_book_files(fetches: DataFrame) -> DataFrame:
 
     ``max_by`` runs partially before the shuffle, so a path fetched very many
     times is reduced map-side; the output rows are input rows, unchanged.
+    They stay partitioned by ``path``, so the text, which moves here, is not
+    moved again by the windows over each file's lines.
     """
-    latest = fetches.groupBy("path").agg(
-        F.max_by(F.struct(*FILE_COLUMNS), F.struct("fetched_at", "file_id")).alias("f")
-    )
-    return latest.select(*[F.col(f"f.{c}").alias(c) for c in FILE_COLUMNS])
+    rest = [c for c in FILE_COLUMNS if c != "path"]
+    latest = fetches.groupBy("path").agg(F.max_by(F.struct(*rest), F.struct("fetched_at", "file_id")).alias("f"))
+    return latest.select(*[F.col(c if c == "path" else f"f.{c}").alias(c) for c in FILE_COLUMNS])
 
 
-def merge_shelf(spark: SparkSession, shelf_path: str, fetches: DataFrame, *, exists: bool) -> DataFrame:
-    """Merge ``fetches`` into the stored shelf at ``shelf_path`` and return the new shelf.
+def merge_shelf(spark: SparkSession, root: str, fetches: DataFrame) -> DataFrame:
+    """Merge ``fetches`` into the shelf stored at ``root`` and return it: the current version of every path.
 
-    The merged snapshot is written to a fresh folder next to the old one
-    (``<shelf_path>/v=<n>``) and the latest complete version is what
-    :func:`read_shelf` returns; nothing is overwritten while it is read.
+    Only parts of the shelf that hold a fetched path are read and written.
     """
-    from tomesim.sources.versions import latest_version, next_version_path
-
-    if exists:
-        old = spark.read.parquet(latest_version(spark, shelf_path))
-        merged = current_book_files(old.unionByName(fetches.select(*FILE_COLUMNS)))
+    store = PartStore(spark, root, {"files": "path"})
+    fetched = fetches.select(*FILE_COLUMNS)
+    if "files" in store.schemas:
+        parts = store.touched("files", fetched.select("path"))
+        store.write("files", current_book_files(store.read("files", parts).unionByName(fetched)), parts)
     else:
-        merged = current_book_files(fetches.select(*FILE_COLUMNS))
-    target = next_version_path(spark, shelf_path)
-    merged.write.parquet(target)
-    return spark.read.parquet(target)
+        store.write("files", current_book_files(fetched))
+    store.commit()
+    return store.read("files")
 
 
 def read_text_files(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:

@@ -27,16 +27,14 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly under ``path``; none if it doesn't exist."""
+    fs, hpath, _ = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def _versions(spark: SparkSession, root: str) -> list[int]:
-    fs, hpath, _ = _fs(spark, root)
-    if not fs.exists(hpath):
-        return []
-    found = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("v=") and name[2:].isdigit():
-            found.append(int(name[2:]))
-    return sorted(found)
+    return sorted(int(name[2:]) for name in folder_names(spark, root) if name.startswith("v=") and name[2:].isdigit())
 
 
 def mark_complete(spark: SparkSession, path: str) -> None:
