@@ -3,11 +3,12 @@
 Documents with equal shingle sets are one class and take part once.  Each class is
 posted under ``POSTED`` pairs of signature coordinates: two signatures that agree in
 at least ``MATCHES`` of all coordinates must agree in one whole pair of those.
-Within a posting list every class first meets one member picked by hash, another in
-each list, which joins most groups at the cost of a pair a member.  Members that are
-not in one component after that meet in blocks, the closest first and more in each
-round, until every pair of a list is either connected or compared.  Pairs whose
-signatures agree often enough are confirmed on the full shingle sets.
+Within a posting list every class first meets the member that shares its lists with
+the most others.  Of an original and its edited copies that is the original, so most
+groups are joined at the cost of a pair a member.  Members that are not in one
+component after that meet in blocks with their full shingle sets.  A pair of blocks is
+compared as a whole and returns only as many links as it takes to join what belongs
+together, so the rows formed grow with the members and not with their pairs.
 """
 
 from __future__ import annotations
@@ -26,9 +27,10 @@ from tomesim.session import materialize
 COORDINATES = 64
 MATCHES = 38
 POSTED = COORDINATES - MATCHES + 1
-#: Members of a posting list in one block, and partners a member meets in the first round over blocks.
+#: Members of a posting list in one block, about as many shingles in one, and shingles compared at once.
 BLOCK = 512
-PARTNERS = 4
+BLOCK_SHINGLES = 250_000
+COLUMNS = 4_096
 
 _RNG = np.random.default_rng(64)
 _FACTORS = _RNG.integers(1, 2**32, COORDINATES, dtype=np.uint32) | np.uint32(1)
@@ -101,66 +103,88 @@ def _postings(classes: DataFrame) -> DataFrame:
 
 
 def _candidates(posts: DataFrame, classes: DataFrame) -> DataFrame:
-    """One pair for each member of a posting list, if it agrees in enough coordinates."""
-    met = F.min(F.col("id").bitwiseXOR(F.col("key"))).bitwiseXOR(F.col("key"))
-    lists = posts.groupBy("key").agg(F.count("*").alias("n"), met.alias("other")).where("n > 1").drop("n")
-    pairs = posts.join(lists, "key").where("id <> other").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    """One pair for each member of a posting list, with the list's most central one, if they agree in enough coordinates."""
+    sizes = posts.groupBy("key").agg(F.count("*").alias("n"))
+    company = posts.join(sizes, "key").groupBy("id").agg(F.sum("n").alias("company"))
+    centre = posts.join(company, "id").groupBy("key").agg(F.min(F.struct(-F.col("company"), "id"))["id"].alias("other"))
+    pairs = posts.join(centre, "key").where("id <> other").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
     side = lambda c: classes.select(F.col("id").alias(c), F.col("signature").alias(f"{c}_signature"))
     same = F.aggregate(F.zip_with("a_signature", "b_signature", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", same.alias("matches")).where(F.col("matches") >= MATCHES)
 
 
-def _sketches(signatures: pa.Array) -> pa.Array:
-    """The lowest byte of each coordinate; what agrees in a coordinate agrees in its byte."""
-    return pa.array([s.values.to_numpy().astype(np.uint8).tobytes() for s in signatures], pa.binary())
-
-
-def closest_apart(tile: pa.Table, partners: int, percent: int) -> pa.Table:
-    """For each member of two blocks, its closest partners in the other block and another component.
-
-    Columns: the pair, the list's key, and whether some member has more partners left.
-    """
-    block, first, second = (tile[c].to_numpy() for c in ("block", "first", "second"))
-    ids, component, size = (tile[c].to_numpy() for c in ("id", "component", "n_shingles"))
-    sketch = np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.uint8).reshape(len(ids), COORDINATES)
+def shared_counts(rows: np.ndarray, shingles: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Shingles that each ``left`` member has in common with each ``right`` one; ``rows`` says whose each shingle is."""
+    n = int(rows.max(initial=-1)) + 1
+    place = np.full((2, max(n, 1)), -1)
+    place[0, left], place[1, right] = np.arange(len(left)), np.arange(len(right))
+    sides = [(place[k, rows[place[k, rows] >= 0]], shingles[place[k, rows] >= 0]) for k in (0, 1)]
+    common = np.intersect1d(sides[0][1], sides[1][1])
+    both = np.zeros((len(left), len(right)), np.float32)
+    entries = []
+    for member, values in sides:
+        at = np.minimum(np.searchsorted(common, values), max(len(common) - 1, 0))
+        known = common[at] == values if len(common) else np.zeros(len(values), bool)
+        order = np.argsort(at[known], kind="stable")
+        entries.append((member[known][order], at[known][order]))
+    for begin in range(0, len(common), COLUMNS):
+        tables = []
+        for (member, at), size in zip(entries, both.shape, strict=True):
+            part = slice(*np.searchsorted(at, [begin, begin + COLUMNS]))
+            table = np.zeros((size, min(COLUMNS, len(common) - begin)), np.float32)
+            table[member[part], at[part] - begin] = 1
+            tables.append(table)
+        both += tables[0] @ tables[1].T
+    return both
+
+
+def joining_links(tile: pa.Table, percent: int) -> pa.Table:
+    """Similar pairs between two blocks, as few as join the components that they connect."""
+    block, first, second, ids, component = (tile[c].to_numpy() for c in ("block", "first", "second", "id", "component"))
+    sets = tile["set"].combine_chunks()
+    size = sets.value_lengths().to_numpy()
     left, right = np.flatnonzero(block == first), np.flatnonzero(block == second)
-    same = np.zeros((len(left), len(right)), np.int8)
-    for x, y in zip(sketch[left].T, sketch[right].T, strict=True):
-        same += x[:, None] == y
-    smaller, larger = np.minimum.outer(size[left], size[right]), np.maximum.outer(size[left], size[right])
-    same[(same < MATCHES) | (component[left][:, None] == component[right]) | (100 * smaller < percent * larger)] = 0
-    pairs, more = [np.zeros((0, 2), np.int64)], False
-    for table, mine, others in ((same, left, right), (same.T, right, left)):
-        if table.shape[1] > partners:
-            more |= bool(((table > 0).sum(axis=1) > partners).any())
-            near = np.argpartition(-table, partners - 1, axis=1)[:, :partners]
-        else:
-            near = np.broadcast_to(np.arange(table.shape[1]), table.shape)
-        row, at = np.nonzero(np.take_along_axis(table, near, axis=1))
-        pairs.append(np.sort(np.column_stack([ids[mine[row]], ids[others[near[row, at]]]]), axis=1))
-    found = np.unique(np.concatenate(pairs), axis=0)
-    return pa.table({"a": found[:, 0], "b": found[:, 1], "key": np.full(len(found), tile["key"][0].as_py()), "more": np.full(len(found), more)})
-
-
-def _apart(posts: DataFrame, classes: DataFrame, found: DataFrame, partners: int, percent: int) -> DataFrame:
-    """Pairs of ``closest_apart`` in all posting lists whose members are not in one component."""
-    named = classes.join(found, F.col("id") == F.col("node"), "left").select("id", "n_shingles", "signature", F.coalesce("component", "id").alias("component"))
-    members = posts.join(named.select("id", "component"), "id")
+    both = shared_counts(np.repeat(np.arange(len(ids)), size), sets.flatten().to_numpy(), left, right)
+    similar = 100 * both >= percent * (np.add.outer(size[left], size[right]) - both)
+    row, column = np.nonzero(similar & (component[left][:, None] != component[right]))
+    ends = np.column_stack([component[left[row]], component[right[column]]])
+    _, one = np.unique(np.sort(ends, axis=1), axis=0, return_index=True)
+    root, links = {}, []
+    for i in one.tolist():
+        a, b = ends[i].tolist()
+        while a in root:
+            a = root[a]
+        while b in root:
+            b = root[b]
+        if a != b:
+            root[max(a, b)] = min(a, b)
+            links.append(sorted((int(ids[left[row[i]]]), int(ids[right[column[i]]]))))
+    return pa.table({c: pa.array([pair[k] for pair in links], pa.int64()) for k, c in enumerate("ab")})
+
+
+def _apart(posts: DataFrame, classes: DataFrame, found: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links by ``joining_links`` in all posting lists whose members are not in one component."""
+    spark = posts.sparkSession
+    named = classes.join(found, F.col("id") == F.col("node"), "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component"))
+    members = posts.join(named, "id")
     digest = [F.bit_xor(F.xxhash64("id", F.lit(k))).alias(f"x{k}") for k in (0, 1)]
-    parts = members.groupBy("key", "component").agg(F.count("*").alias("n"), *digest)
-    lists = parts.groupBy("key").agg(F.count("*").alias("parts"), F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("main"), F.bit_xor("x0").alias("x0"), F.bit_xor("x1").alias("x1"))
+    room = F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES).alias("room")
+    parts = members.groupBy("key", "component").agg(room, F.count("*").alias("n"), *digest)
+    lists = parts.groupBy("key").agg(F.count("*").alias("parts"), F.sum("n").alias("n"), F.sum("room").alias("room"), F.max(F.struct("n", "component", "room")).alias("main"), F.bit_xor("x0").alias("x0"), F.bit_xor("x1").alias("x1"))
     # Of lists with the same members one is enough.
-    lists = lists.where("parts > 1").groupBy("n", "x0", "x1").agg(F.min(F.struct("key", "main")).alias("list"))
-    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
-    lists = lists.select("list.key", F.col("list.main.component").alias("main"), blocks(F.col("n") - F.col("list.main.n")).alias("others"), blocks(F.col("list.main.n")).alias("mains"))
+    lists = lists.where("parts > 1").groupBy("n", "x0", "x1").agg(F.min(F.struct("key", "main", "room")).alias("list"))
+    blocks = lambda room: F.greatest(F.ceil(F.round(room, 6)), F.lit(1)).cast("int")
+    lists = lists.select("list.key", F.col("list.main.component").alias("main"), blocks(F.col("list.room") - F.col("list.main.room")).alias("others"), blocks(F.col("list.main.room")).alias("mains"))
     # The largest component of a list needs no pairs within it, so its blocks meet only those of the others.
     inside, dealt = F.col("component") == F.col("main"), F.xxhash64("id", "key")
     block = F.when(inside, F.col("others") + F.pmod(dealt, F.col("mains"))).otherwise(F.pmod(dealt, F.col("others"))).cast("int")
     last = F.col("others") + F.when(inside, 0).otherwise(F.col("mains")) - 1
-    tiles = members.join(lists, "key").select("key", "id", block.alias("block"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
-    tiles = tiles.select("key", "id", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
-    sketched = named.select("id", "component", "n_shingles", F.arrow_udf(_sketches, "binary")(F.col("signature")).alias("sketch"))
-    return tiles.join(sketched, "id").groupBy("key", "first", "second").applyInArrow(lambda t: closest_apart(t, partners, percent), "a long, b long, key long, more boolean")
+    apart = materialize(spark, members.join(lists, "key").select("key", "id", "component", block.alias("block"), last.alias("last")), "apart")
+    short = F.transform(shingle_set(F.col("text"), n), lambda h: F.shiftright(h, 32).cast("int"))
+    sets = materialize(spark, docs.join(apart.select("id").distinct(), "id", "left_semi").select("id", short.alias("set")), "sets")
+    tiles = apart.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("last"))))
+    tiles = tiles.select("key", "id", "component", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
+    return tiles.join(sets, "id").groupBy("key", "first", "second").applyInArrow(lambda t: joining_links(t, percent), "a long, b long")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -203,14 +227,8 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col
     apart = pairs.join(side("a"), "a", "left").join(side("b"), "b", "left").where("a_in IS NULL OR b_in IS NULL OR a_in <> b_in")
     apart = materialize(spark, apart.select("a", "b").join(closest, ["a", "b"], "left_anti"), "apart")
     links = materialize(spark, links.union(_confirmed(apart, texts, n, percent)), "confirmed")
-    compared, partners = closest.select("a", "b").union(apart), PARTNERS
-    while not posts.isEmpty():
-        met = materialize(spark, _apart(posts, classes, connected_components(links), partners, percent), "met")
-        new = materialize(spark, met.select("a", "b").distinct().join(compared, ["a", "b"], "left_anti"), "apart")
-        if not new.isEmpty():
-            links = materialize(spark, links.union(_confirmed(new, texts, n, percent)), "confirmed")
-        posts = materialize(spark, posts.join(met.where("more").select("key").distinct(), "key", "left_semi"), "postings")
-        compared, partners = compared.union(new), 8 * partners
+    met = _apart(posts, classes, materialize(spark, connected_components(links), "components"), texts, n, percent)
+    links = links.union(_confirmed(materialize(spark, met.distinct(), "met"), texts, n, percent))
     found = materialize(spark, connected_components(links.union(members.where("id <> class"))), "components")
     out = signed.select("id", "n_shingles").join(found, F.col("id") == F.col("node"), "left")
     out = out.select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))
