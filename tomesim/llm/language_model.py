@@ -1,135 +1,158 @@
 """Log-probabilities of whole texts under a backoff automaton learned from the corpus.
 
-The states of the automaton are the words seen in training, each with an arc for
-every word that followed it there, once or often.  An arc from a state carries the discounted probability of the next word; what
-discounting leaves is the weight of the failure arc, which leads to the state
-without context.  The automaton grows with the corpus and is never held whole:
-documents are dealt to buckets of a bounded size, and each bucket gets the arcs
-that its own texts can take.
+The states of the automaton are the one- and two-word contexts seen in training.
+A state has an arc for every word that followed it there, once or often, and a
+failure arc to the state one word shorter, whose weight is what smoothing leaves
+to words not seen after it.  A text is read once from left to right.
+
+The automaton grows with the corpus and is never held whole.  Documents are dealt
+to buckets of a bounded size.  Each bucket asks once for the corpus-wide counts of
+its own distinct n-grams, sorted by hash, and gets bare counts back in that order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomesim.llm import wordhash
-from tomesim.session import materialize
 
-DISCOUNT = 0.75
+#: How many occurrences the failure arc of a one-word and of a two-word context weighs.
+FAILURE_COUNTS = (500.0, 2.0)
+#: Text whose n-grams one task looks at together, and text per range of n-gram hashes.
 BUCKET_BYTES = 24 << 20
+RANGE_BYTES = 6 << 20
 #: The token at the end of every text, which is also the context of its first word.
 END = np.uint64(0x5BD1E9955BD1E995)
-_HALF = np.uint64(32)
 
 
-def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all tokens, the arc into each from the token before, and the first token of each text (and the end)."""
-    words, bounds = wordhash.word_hashes(data, offsets) if len(data) else (np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64))
-    tokens = np.insert(words, bounds[1:], END)
-    starts = bounds + np.arange(len(bounds))
-    before = np.concatenate([[END], tokens[:-1]])
-    return tokens, (before << _HALF) | (tokens >> _HALF), starts
+def _tokens(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all tokens, and the first token of each text (and the end)."""
+    tokens, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for i, j, data, offsets in wordhash.text_slices(texts):
+        words, bounds = wordhash.word_hashes(data, offsets) if len(data) else (np.zeros(0, np.uint64), np.zeros(j - i + 1, np.int64))
+        tokens.append(np.insert(words, bounds[1:], END))
+        sizes.append(np.diff(bounds) + 1)
+    return np.concatenate(tokens), np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
 
 
-def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per bucket, the tokens (order 1) and arcs (order 2) of its texts, with their number in training texts."""
-    for batch in batches:
-        bucket, train = (batch.column(c).to_numpy(zero_copy_only=False) for c in (0, 1))
-        for i, j, data, offsets in wordhash.text_slices(batch.column(2)):
-            tokens, arcs, starts = _tokens(data, offsets)
-            row = np.repeat(np.arange(i, j), np.diff(starts))
-            for b in np.unique(bucket[i:j]):
-                mine = bucket[row] == b
-                for order, keys in ((1, tokens), (2, arcs)):
-                    key, at = np.unique(keys[mine], return_inverse=True)
-                    n = np.bincount(at, train[row[mine]].astype(float), len(key)).astype(np.int64)
-                    columns = [np.full(len(key), b, np.int64), np.full(len(key), order, np.int64), key.view(np.int64), n]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["bucket", "order", "key", "n"])
-
-
-def _lookup(keys: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each key stands in a sorted table, and whether it is there."""
-    if not len(table):
-        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
-    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return at, table[at] == keys
-
-
-def traverse(data: np.ndarray, offsets: np.ndarray, words: tuple[np.ndarray, ...], arcs: tuple[np.ndarray, ...], total: int, distinct: int) -> list[np.ndarray]:
+def _grams(tokens: np.ndarray) -> np.ndarray:
+    """Hashes of the one, two and three tokens that end at each place, one row per length.
+
+    Every text ends with ``END``, so the first word of a text follows one too.
+    """
+    total, rows = np.zeros(len(tokens), np.uint64), []
+    for k in range(len(FAILURE_COUNTS) + 1):
+        total = total + np.roll(tokens, k) * wordhash._GRAM[k]
+        rows.append(wordhash.mix(total + np.uint64(k)))
+    return np.stack(rows)
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Integers as compressed bytes, the bytes of equal weight together."""
+    return pa.compress(np.ascontiguousarray(values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T).tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 8 * n, "zstd", asbytes=True), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(planes.T).view(np.uint64).ravel()
+
+
+def _ranges(keys: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash ranges that sorted keys fall into, and where each begins (and the end)."""
+    number = ((keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+    first = np.flatnonzero(np.append(True, number[1:] != number[:-1]))
+    return number[first].astype(np.int64), np.append(first, len(keys))
+
+
+def _questions(texts: pa.Table, ranges: int) -> pa.Table:
+    """The distinct n-grams of a bucket with their number in its training texts, one row per hash range."""
+    tokens, starts = _tokens(texts["text"])
+    train = np.repeat(texts["train"].to_numpy(), np.diff(starts))
+    grams = _grams(tokens)
+    keys, at = np.unique(grams.ravel(), return_inverse=True)
+    counts = np.bincount(at[np.tile(train, len(grams))], minlength=len(keys))
+    part, cuts = _ranges(keys, ranges)
+    spans = list(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True))
+    return pa.table({
+        "range": part,
+        "bucket": np.full(len(part), texts["bucket"][0].as_py(), np.int64),
+        "n": np.diff(cuts),
+        "keys": pa.array([_pack(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in spans], pa.binary()),
+        "counts": pa.array([_pack(counts[a:b]) for a, b in spans], pa.binary()),
+    })
+
+
+def _answers(asked: pa.Table) -> pa.Table:
+    """The same rows with the counts of all buckets together."""
+    sizes = asked["n"].to_pylist()
+    unpacked = lambda column: [_unpack(p.as_py(), n) for p, n in zip(asked[column], sizes, strict=True)]
+    _, at = np.unique(np.concatenate([np.cumsum(d, dtype=np.uint64) for d in unpacked("keys")]), return_inverse=True)
+    totals = np.bincount(at, np.concatenate(unpacked("counts")))[at].astype(np.uint64)
+    parts = np.split(totals, np.cumsum(sizes)[:-1])
+    return pa.table({"range": asked["range"], "bucket": asked["bucket"], "n": asked["n"], "counts": pa.array([_pack(p) for p in parts], pa.binary())})
+
+
+def traverse(counts: np.ndarray, starts: np.ndarray, total: int, distinct: int) -> list[np.ndarray]:
     """Tokens, known tokens, base score and model score of each text.
 
-    ``words`` holds sorted hashes with the count, the number of arcs taken from
-    the word and its failure weight; ``arcs`` sorted arcs with their discounted counts.
+    ``counts`` holds, for the n-grams of ``_grams``, how often training texts hold them.
     """
-    tokens, taken, starts = _tokens(data, offsets)
-    at, known = _lookup(tokens, words[0])
-    count = np.where(known, words[1][at], 0) if len(words[0]) else np.zeros(len(tokens))
-    base = (count + 1) / (total + distinct + 1)
-    before = np.concatenate([[0], at[:-1]])
-    leaves = np.concatenate([[False], known[:-1]])
-    first = _lookup(np.array([END]), words[0])
-    before[starts[:-1]], leaves[starts[:-1]] = first[0][0], first[1][0]
-    weight, out = np.ones(len(tokens)), np.ones(len(tokens))
-    if len(words[0]):
-        weight, out = np.where(leaves, words[3][before], 1.0), np.where(leaves, words[2][before], 1.0)
-    arc, there = _lookup(taken, arcs[0])
-    direct = np.where(there & leaves, arcs[1][arc], 0) / np.maximum(out, 1) if len(arcs[0]) else 0.0
+    base = (counts[0] + 1) / (total + distinct + 1)
+    place = np.arange(counts.shape[1]) - np.repeat(starts[:-1], np.diff(starts))
+    chance = base
+    for k, failure in enumerate(FAILURE_COUNTS):
+        seen = np.roll(counts[k], 1)  # the state: the context of k + 1 tokens before each place
+        chance = np.where(place >= k, (counts[k + 1] + failure * chance) / (seen + failure), chance)
     add = lambda x: np.add.reduceat(x, starts[:-1])
-    return [np.diff(starts), add((count > 0).astype(np.int64)), add(np.log10(base)), add(np.log10(direct + weight * base))]
+    return [np.diff(starts), add((counts[0] > 0).astype(np.int64)), add(np.log10(base)), add(np.log10(chance))]
+
+
+def _distinct_words(batches):
+    """Word hashes with their number, once per few megabytes of text."""
+    for batch in batches:
+        for i, j, *_ in wordhash.text_slices(batch.column(0), BUCKET_BYTES):
+            keys, n = np.unique(_tokens(batch.column(0).slice(i, j - i))[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
 
 
-def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def score_documents(
+    docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", bucket_bytes: int = BUCKET_BYTES, range_bytes: int = RANGE_BYTES
+) -> DataFrame:
     """One row per row of ``docs``: its id, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
     The model learns from the rows where ``training`` is true; the others are held
     out.  Scores are log10 probabilities of the whole lower-cased text and its end
     token: ``base_score`` by add-one word frequencies, ``score`` by the automaton.
-    A null or blank text consists of the end token.
+    A null or blank text consists of the end token.  Repeated rows are learned
+    from and scored each.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(training, F.lit(False)).alias("train"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    size = rows.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
-    buckets = int(size // bucket_bytes) + 1
-    rows = rows.withColumn("bucket", F.pmod(F.xxhash64("id", F.xxhash64("text")), F.lit(buckets)))
-
-    counts = rows.select("bucket", "train", "text").mapInArrow(_counts, "bucket long, order long, key long, n long").groupBy("order", "key", "bucket").agg(F.sum("n").alias("n"))
-    counts = materialize(spark, counts.select("order", "key", "bucket", "n"), "bucket-counts")
-    totals = counts.groupBy("order", "key").agg(F.sum("n").alias("total")).where("total > 0")
-    totals = materialize(spark, totals, "automaton")
-    words, arcs = totals.where("order = 1"), totals.where("order = 2")
-    seen = words.agg(F.sum("total").alias("n"), F.count("*").alias("v")).first()
+    words = rows.where("train").select("text").mapInArrow(_distinct_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    seen = words.agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
     total, distinct = int(seen.n or 0), int(seen.v)
-
-    # A state is known by half of its word's hash, so its arcs are counted by that half.
-    low = F.col("key").bitwiseAND(F.lit(0xFFFFFFFF))
-    leaving = words.groupBy(low.alias("state")).agg(F.sum("total").alias("out"))
-    kept = arcs.groupBy(F.shiftrightunsigned("key", 32).alias("state")).agg(F.sum(F.col("total") - DISCOUNT).alias("kept"))
-    states = leaving.join(kept, "state", "left").select("state", "out", (1 - F.coalesce("kept", F.lit(0.0)) / F.col("out")).alias("failure"))
-    words = words.withColumn("state", low).join(states, "state").select("order", "key", F.col("total").cast("double").alias("value"), "out", "failure")
-    arcs = arcs.select("order", "key", (F.col("total") - DISCOUNT).alias("value"), F.lit(0).cast("long").alias("out"), F.lit(0.0).alias("failure"))
-    model = counts.drop("n").join(words.union(arcs), ["order", "key"]).select("bucket", "order", "key", "value", "out", "failure")
-
-    def score(texts: pa.Table, part: pa.Table) -> pa.Table:
-        order, key = part["order"].to_numpy(), part["key"].to_numpy().view(np.uint64)
-        value, out, failure = (part[c].to_numpy() for c in ("value", "out", "failure"))
-        tables = []
-        for k in (1, 2):
-            mine = np.flatnonzero(order == k)
-            mine = mine[np.argsort(key[mine])]
-            tables.append((key[mine], value[mine], out[mine], failure[mine]))
-        parts = [traverse(data, offsets, *tables, total, distinct) for _, _, data, offsets in wordhash.text_slices(texts["text"])]
-        columns = [np.concatenate(c) for c in zip(*parts, strict=True)] if parts else [np.zeros(0)] * 4
+    size = rows.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
+    ranges = int(size // range_bytes) + 1
+    dealt = rows.withColumn("bucket", F.pmod(F.xxhash64("id", F.xxhash64("text")), F.lit(int(size // bucket_bytes) + 1)))
+
+    asked = dealt.groupBy("bucket").applyInArrow(lambda texts: _questions(texts, ranges), "range long, bucket long, n long, keys binary, counts binary")
+    answers = asked.groupBy("range").applyInArrow(_answers, "range long, bucket long, n long, counts binary")
+
+    def score(texts: pa.Table, answered: pa.Table) -> pa.Table:
+        tokens, starts = _tokens(texts["text"])
+        grams = _grams(tokens)
+        answered = answered.sort_by("range")
+        counts = np.concatenate([_unpack(p.as_py(), n) for p, n in zip(answered["counts"], answered["n"].to_pylist(), strict=True)])
+        at = np.unique(grams.ravel(), return_inverse=True)[1]
+        results = traverse(counts[at].astype(np.float64).reshape(grams.shape), starts, total, distinct)
         kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
-        scores = [pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)]
+        scores = [pa.array(c, kind) for c, kind in zip(results, kinds, strict=True)]
         return pa.table([texts["id"], texts["train"], *scores], names=["id", "train", "n_tokens", "n_known", "base_score", "score"])
 
     id_type = rows.schema["id"].dataType.simpleString()
-    scored = rows.groupBy("bucket").cogroup(model.groupBy("bucket")).applyInArrow(score, f"id {id_type}, train boolean, n_tokens long, n_known long, base_score double, score double")
+    scored = dealt.groupBy("bucket").cogroup(answers.groupBy("bucket")).applyInArrow(score, f"id {id_type}, train boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.select(F.col("id").alias(id_col), (~F.col("train")).alias("held_out"), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
