@@ -2,8 +2,9 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
-from tomesim.llm.language_model import FAILURE_COUNTS, score_documents
+from tomesim.llm.language_model import FAILURE_COUNTS, _grams, _tokens, score_documents
 
 
 def expected(rows):
@@ -44,3 +45,8 @@ def test_scores_equal_a_plain_model(spark):
     assert {r.held_out for r in got if r.doc_id % 3 == 0} == {True}
     assert score_documents(docs.limit(0), F.lit(True)).collect() == []
     assert {r.train_tokens for r in score_documents(docs, F.lit(None).cast("boolean")).collect()} == {0}
+
+
+def test_ngrams_of_a_text_do_not_depend_on_its_neighbours():
+    first, second = (pa.chunked_array([texts]) for texts in (["a b", "c", ""], ["", "c", "a b"]))
+    assert set(_grams(*_tokens(first)).ravel()) == set(_grams(*_tokens(second)).ravel())

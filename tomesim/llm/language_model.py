@@ -38,14 +38,16 @@ def _tokens(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(tokens), np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
 
 
-def _grams(tokens: np.ndarray) -> np.ndarray:
-    """Hashes of the one, two and three tokens that end at each place, one row per length.
+def _places(starts: np.ndarray) -> np.ndarray:
+    """The number of each token within its text."""
+    return np.arange(starts[-1]) - np.repeat(starts[:-1], np.diff(starts))
 
-    Every text ends with ``END``, so the first word of a text follows one too.
-    """
-    total, rows = np.zeros(len(tokens), np.uint64), []
+
+def _grams(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hashes of the one, two and three tokens that end at each place, one row per length; ``END`` stands before a text."""
+    place, total, rows = _places(starts), np.zeros(len(tokens), np.uint64), []
     for k in range(len(FAILURE_COUNTS) + 1):
-        total = total + np.roll(tokens, k) * wordhash._GRAM[k]
+        total = total + np.where(place < k, END, np.roll(tokens, k)) * wordhash._GRAM[k]
         rows.append(wordhash.mix(total + np.uint64(k)))
     return np.stack(rows)
 
@@ -71,7 +73,7 @@ def _questions(texts: pa.Table, ranges: int) -> pa.Table:
     """The distinct n-grams of a bucket with their number in its training texts, one row per hash range."""
     tokens, starts = _tokens(texts["text"])
     train = np.repeat(texts["train"].to_numpy(), np.diff(starts))
-    grams = _grams(tokens)
+    grams = _grams(tokens, starts)
     keys, at = np.unique(grams.ravel(), return_inverse=True)
     counts = np.bincount(at[np.tile(train, len(grams))], minlength=len(keys))
     part, cuts = _ranges(keys, ranges)
@@ -101,8 +103,7 @@ def traverse(counts: np.ndarray, starts: np.ndarray, total: int, distinct: int)
     ``counts`` holds, for the n-grams of ``_grams``, how often training texts hold them.
     """
     base = (counts[0] + 1) / (total + distinct + 1)
-    place = np.arange(counts.shape[1]) - np.repeat(starts[:-1], np.diff(starts))
-    chance = base
+    place, chance = _places(starts), base
     for k, failure in enumerate(FAILURE_COUNTS):
         seen = np.roll(counts[k], 1)  # the state: the context of k + 1 tokens before each place
         chance = np.where(place >= k, (counts[k + 1] + failure * chance) / (seen + failure), chance)
@@ -142,7 +143,7 @@ def score_documents(
 
     def score(texts: pa.Table, answered: pa.Table) -> pa.Table:
         tokens, starts = _tokens(texts["text"])
-        grams = _grams(tokens)
+        grams = _grams(tokens, starts)
         answered = answered.sort_by("range")
         counts = np.concatenate([_unpack(p.as_py(), n) for p, n in zip(answered["counts"], answered["n"].to_pylist(), strict=True)])
         at = np.unique(grams.ravel(), return_inverse=True)[1]
