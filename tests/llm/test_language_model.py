@@ -49,4 +49,5 @@ def test_scores_equal_a_plain_model(spark):
 
 def test_ngrams_of_a_text_do_not_depend_on_its_neighbours():
     first, second = (pa.chunked_array([texts]) for texts in (["a b", "c", ""], ["", "c", "a b"]))
-    assert set(_grams(*_tokens(first)).ravel()) == set(_grams(*_tokens(second)).ravel())
+    grams = lambda texts: {g for row in _grams(*_tokens(texts)) for g in row.tolist()}
+    assert grams(first) == grams(second)

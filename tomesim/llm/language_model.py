@@ -12,6 +12,8 @@ its own distinct n-grams, sorted by hash, and gets bare counts back in that orde
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +25,7 @@ from tomesim.llm import wordhash
 FAILURE_COUNTS = (500.0, 2.0)
 #: Text whose n-grams one task looks at together, and text per range of n-gram hashes.
 BUCKET_BYTES = 24 << 20
-RANGE_BYTES = 6 << 20
+RANGE_BYTES = 16 << 20
 #: The token at the end of every text, which is also the context of its first word.
 END = np.uint64(0x5BD1E9955BD1E995)
 
@@ -43,13 +45,12 @@ def _places(starts: np.ndarray) -> np.ndarray:
     return np.arange(starts[-1]) - np.repeat(starts[:-1], np.diff(starts))
 
 
-def _grams(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Hashes of the one, two and three tokens that end at each place, one row per length; ``END`` stands before a text."""
-    place, total, rows = _places(starts), np.zeros(len(tokens), np.uint64), []
+def _grams(tokens: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+    """Hashes of the one, then two, then three tokens that end at each place; ``END`` stands before a text."""
+    place, total = _places(starts), np.zeros(len(tokens), np.uint64)
     for k in range(len(FAILURE_COUNTS) + 1):
-        total = total + np.where(place < k, END, np.roll(tokens, k)) * wordhash._GRAM[k]
-        rows.append(wordhash.mix(total + np.uint64(k)))
-    return np.stack(rows)
+        total += np.where(place < k, END, np.roll(tokens, k)) * wordhash._GRAM[k]
+        yield wordhash.mix(total + np.uint64(k))
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -69,22 +70,42 @@ def _ranges(keys: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray]:
     return number[first].astype(np.int64), np.append(first, len(keys))
 
 
-def _questions(texts: pa.Table, ranges: int) -> pa.Table:
-    """The distinct n-grams of a bucket with their number in its training texts, one row per hash range."""
+def _parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each batch by bucket, each bucket's as one compressed table."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd")
+    for batch in batches:
+        order = np.argsort(bucket := batch.column(0).to_numpy(), kind="stable")
+        numbers, first = np.unique(bucket[order], return_index=True)
+        for number, rows in zip(numbers.tolist(), np.split(order, first[1:]), strict=True):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+                writer.write_batch(batch.take(pa.array(rows)))
+            yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["bucket", "rows"])
+
+
+def _opened(parcels: pa.Table) -> pa.Table:
+    return pa.concat_tables(pa.ipc.open_stream(p.as_buffer()).read_all() for p in parcels["rows"])
+
+
+def _questions(parcels: pa.Table, ranges: int) -> pa.Table:
+    """The distinct n-grams of a bucket with their number in its training texts, one row per length and range of hashes."""
+    texts = _opened(parcels)
     tokens, starts = _tokens(texts["text"])
     train = np.repeat(texts["train"].to_numpy(), np.diff(starts))
-    grams = _grams(tokens, starts)
-    keys, at = np.unique(grams.ravel(), return_inverse=True)
-    counts = np.bincount(at[np.tile(train, len(grams))], minlength=len(keys))
-    part, cuts = _ranges(keys, ranges)
-    spans = list(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True))
-    return pa.table({
-        "range": part,
-        "bucket": np.full(len(part), texts["bucket"][0].as_py(), np.int64),
-        "n": np.diff(cuts),
-        "keys": pa.array([_pack(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in spans], pa.binary()),
-        "counts": pa.array([_pack(counts[a:b]) for a, b in spans], pa.binary()),
-    })
+    parts = []
+    for k, grams in enumerate(_grams(tokens, starts)):
+        keys, at = np.unique(grams, return_inverse=True)
+        counts = np.bincount(at[train], minlength=len(keys))
+        number, cuts = _ranges(keys, ranges)
+        spans = list(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True))
+        parts.append(pa.table({
+            "range": number + k * ranges,
+            "bucket": np.full(len(number), parcels["bucket"][0].as_py(), np.int64),
+            "n": np.diff(cuts),
+            "keys": pa.array([_pack(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in spans], pa.binary()),
+            "counts": pa.array([_pack(counts[a:b]) for a, b in spans], pa.binary()),
+        }))
+    return pa.concat_tables(parts)
 
 
 def _answers(asked: pa.Table) -> pa.Table:
@@ -97,7 +118,7 @@ def _answers(asked: pa.Table) -> pa.Table:
     return pa.table({"range": asked["range"], "bucket": asked["bucket"], "n": asked["n"], "counts": pa.array([_pack(p) for p in parts], pa.binary())})
 
 
-def traverse(counts: np.ndarray, starts: np.ndarray, total: int, distinct: int) -> list[np.ndarray]:
+def traverse(counts: list[np.ndarray], starts: np.ndarray, total: int, distinct: int) -> list[np.ndarray]:
     """Tokens, known tokens, base score and model score of each text.
 
     ``counts`` holds, for the n-grams of ``_grams``, how often training texts hold them.
@@ -111,7 +132,7 @@ def traverse(counts: np.ndarray, starts: np.ndarray, total: int, distinct: int)
     return [np.diff(starts), add((counts[0] > 0).astype(np.int64)), add(np.log10(base)), add(np.log10(chance))]
 
 
-def _distinct_words(batches):
+def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Word hashes with their number, once per few megabytes of text."""
     for batch in batches:
         for i, j, *_ in wordhash.text_slices(batch.column(0), BUCKET_BYTES):
@@ -137,17 +158,21 @@ def score_documents(
     size = rows.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
     ranges = int(size // range_bytes) + 1
     dealt = rows.withColumn("bucket", F.pmod(F.xxhash64("id", F.xxhash64("text")), F.lit(int(size // bucket_bytes) + 1)))
+    dealt = dealt.select("bucket", "id", "train", "text").mapInArrow(_parcels, "bucket long, rows binary")
 
-    asked = dealt.groupBy("bucket").applyInArrow(lambda texts: _questions(texts, ranges), "range long, bucket long, n long, keys binary, counts binary")
+    asked = dealt.groupBy("bucket").applyInArrow(lambda parcels: _questions(parcels, ranges), "range long, bucket long, n long, keys binary, counts binary")
     answers = asked.groupBy("range").applyInArrow(_answers, "range long, bucket long, n long, counts binary")
 
-    def score(texts: pa.Table, answered: pa.Table) -> pa.Table:
+    def score(parcels: pa.Table, answered: pa.Table) -> pa.Table:
+        texts, answered = _opened(parcels), answered.sort_by("range")
         tokens, starts = _tokens(texts["text"])
-        grams = _grams(tokens, starts)
-        answered = answered.sort_by("range")
-        counts = np.concatenate([_unpack(p.as_py(), n) for p, n in zip(answered["counts"], answered["n"].to_pylist(), strict=True)])
-        at = np.unique(grams.ravel(), return_inverse=True)[1]
-        results = traverse(counts[at].astype(np.float64).reshape(grams.shape), starts, total, distinct)
+        known = np.concatenate([_unpack(p.as_py(), n) for p, n in zip(answered["counts"], answered["n"].to_pylist(), strict=True)])
+        counts, used = [], 0
+        for grams in _grams(tokens, starts):
+            at = np.unique(grams, return_inverse=True)[1]
+            counts.append(known[used + at].astype(np.float64))
+            used += int(at.max()) + 1
+        results = traverse(counts, starts, total, distinct)
         kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
         scores = [pa.array(c, kind) for c, kind in zip(results, kinds, strict=True)]
         return pa.table([texts["id"], texts["train"], *scores], names=["id", "train", "n_tokens", "n_known", "base_score", "score"])
