@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from tomesim.llm import wordhash
 #: How many occurrences the failure arc of a one-word and of a two-word context weighs.
 FAILURE_COUNTS = (500.0, 2.0)
 #: Text whose n-grams one task looks at together, and text per range of n-gram hashes.
-BUCKET_BYTES = 24 << 20
+BUCKET_BYTES = 12 << 20
 RANGE_BYTES = 16 << 20
 #: The token at the end of every text, which is also the context of its first word.
 END = np.uint64(0x5BD1E9955BD1E995)
@@ -46,11 +47,14 @@ def _places(starts: np.ndarray) -> np.ndarray:
 
 
 def _grams(tokens: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
-    """Hashes of the one, then two, then three tokens that end at each place; ``END`` stands before a text."""
+    """Hashes of the one, then two, then three tokens that end at each place; ``END`` stands before a text.
+
+    56 bits tell n-grams apart: among a trillion of them, one in 70,000 shares its hash.
+    """
     place, total = _places(starts), np.zeros(len(tokens), np.uint64)
     for k in range(len(FAILURE_COUNTS) + 1):
         total += np.where(place < k, END, np.roll(tokens, k)) * wordhash._GRAM[k]
-        yield wordhash.mix(total + np.uint64(k))
+        yield wordhash.mix(total + np.uint64(k)) >> np.uint64(8)
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -65,7 +69,7 @@ def _unpack(packed: bytes, n: int) -> np.ndarray:
 
 def _ranges(keys: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash ranges that sorted keys fall into, and where each begins (and the end)."""
-    number = ((keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+    number = ((keys >> np.uint64(24)) * np.uint64(ranges)) >> np.uint64(32)
     first = np.flatnonzero(np.append(True, number[1:] != number[:-1]))
     return number[first].astype(np.int64), np.append(first, len(keys))
 
@@ -118,18 +122,19 @@ def _answers(asked: pa.Table) -> pa.Table:
     return pa.table({"range": asked["range"], "bucket": asked["bucket"], "n": asked["n"], "counts": pa.array([_pack(p) for p in parts], pa.binary())})
 
 
-def traverse(counts: list[np.ndarray], starts: np.ndarray, total: int, distinct: int) -> list[np.ndarray]:
+def traverse(counts: Iterator[np.ndarray], starts: np.ndarray, total: int, distinct: int) -> list[np.ndarray]:
     """Tokens, known tokens, base score and model score of each text.
 
-    ``counts`` holds, for the n-grams of ``_grams``, how often training texts hold them.
+    ``counts`` yields how often training texts hold the n-grams of ``_grams``, length by length.
     """
-    base = (counts[0] + 1) / (total + distinct + 1)
-    place, chance = _places(starts), base
+    place, add = _places(starts), lambda x: np.add.reduceat(x, starts[:-1])
+    seen = next(counts)
+    chance = (seen + 1) / (total + distinct + 1)
+    results = [np.diff(starts), add((seen > 0).astype(np.int64)), add(np.log10(chance))]
     for k, failure in enumerate(FAILURE_COUNTS):
-        seen = np.roll(counts[k], 1)  # the state: the context of k + 1 tokens before each place
-        chance = np.where(place >= k, (counts[k + 1] + failure * chance) / (seen + failure), chance)
-    add = lambda x: np.add.reduceat(x, starts[:-1])
-    return [np.diff(starts), add((counts[0] > 0).astype(np.int64)), add(np.log10(base)), add(np.log10(chance))]
+        state, seen = np.roll(seen, 1), next(counts)  # the context of k + 1 tokens before each place, and the arc from it
+        chance = np.where(place >= k, (seen + failure * chance) / (state + failure), chance)
+    return [*results, add(np.log10(chance))]
 
 
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,13 +171,14 @@ def score_documents(
     def score(parcels: pa.Table, answered: pa.Table) -> pa.Table:
         texts, answered = _opened(parcels), answered.sort_by("range")
         tokens, starts = _tokens(texts["text"])
-        known = np.concatenate([_unpack(p.as_py(), n) for p, n in zip(answered["counts"], answered["n"].to_pylist(), strict=True)])
-        counts, used = [], 0
-        for grams in _grams(tokens, starts):
-            at = np.unique(grams, return_inverse=True)[1]
-            counts.append(known[used + at].astype(np.float64))
-            used += int(at.max()) + 1
-        results = traverse(counts, starts, total, distinct)
+
+        def counts() -> Iterator[np.ndarray]:
+            for k, grams in enumerate(_grams(tokens, starts)):
+                mine = answered.filter(pc.equal(pc.divide(answered["range"], ranges), k))
+                known = np.concatenate([_unpack(p.as_py(), n) for p, n in zip(mine["counts"], mine["n"].to_pylist(), strict=True)])
+                yield known[np.unique(grams, return_inverse=True)[1]].astype(np.float64)
+
+        results = traverse(counts(), starts, total, distinct)
         kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
         scores = [pa.array(c, kind) for c, kind in zip(results, kinds, strict=True)]
         return pa.table([texts["id"], texts["train"], *scores], names=["id", "train", "n_tokens", "n_known", "base_score", "score"])
