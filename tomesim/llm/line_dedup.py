@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tomesim.session import materialize
 
 RATIO = 0.1
-MIN_PAGES = 10
+#: Different texts that must hold a line; fewer may be edited copies of one page.
+MIN_TEXTS = 5
 
 
 def line_keys(text: Column) -> Column:
@@ -27,29 +28,29 @@ def _line_key(line: Column) -> Column:
     return F.when(bare != "", F.xxhash64(bare))
 
 
-def boilerplate_lines(docs: DataFrame, host_col: str, text_col: str, ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, host_col: str, text_col: str, ratio: float = RATIO, min_texts: int = MIN_TEXTS) -> DataFrame:
     """Per site (``host``, null for pages without one), the hashes of its lines above the ratio."""
     pages = docs.select(F.col(host_col).alias("host"), F.col(text_col).alias("text"))
-    lines = pages.select("host", F.explode(F.array_distinct(line_keys(F.col("text")))).alias("line")).where("line IS NOT NULL")
-    counts = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
+    lines = pages.select("host", F.xxhash64("text").alias("page"), F.explode(F.array_distinct(line_keys(F.col("text")))).alias("line")).where("line IS NOT NULL")
+    counts = lines.groupBy("host", "line").agg(F.count("*").alias("n"), F.count_distinct("page").alias("texts")).where(F.col("texts") >= min_texts)
     sites = pages.groupBy(F.col("host").alias("site")).agg(F.count("*").alias("pages"))
     common = counts.join(sites, F.col("host").eqNullSafe(F.col("site"))).where(F.col("n") > ratio * F.col("pages"))
     return common.groupBy("host").agg(F.collect_set("line").alias("lines"))
 
 
 def drop_boilerplate_lines(
-    docs: DataFrame, host_col: str = "source", text_col: str = "text", ratio: float = RATIO, min_pages: int = MIN_PAGES, count_col: str | None = None
+    docs: DataFrame, host_col: str = "source", text_col: str = "text", ratio: float = RATIO, min_texts: int = MIN_TEXTS, count_col: str | None = None
 ) -> DataFrame:
     """``docs`` with the boilerplate lines of each page's site cut from its text.
 
-    A line goes if more than ``ratio`` of the site's pages, and at least
-    ``min_pages`` of them, hold it.  Every row and column stays; other lines keep
+    A line goes if more than ``ratio`` of the site's pages hold it, among them at
+    least ``min_texts`` different texts; so a site of fewer pages keeps its lines.  Every row and column stays; other lines keep
     their text and order, blank lines too; a null text stays null, and pages
     without a host form one site.  ``count_col`` names an extra column for the
     number of lines cut.
     """
     # Stored, the short lists have a known size, by which Spark chooses between broadcast and shuffle.
-    sites = materialize(docs.sparkSession, boilerplate_lines(docs, host_col, text_col, ratio, min_pages), "site-lines")
+    sites = materialize(docs.sparkSession, boilerplate_lines(docs, host_col, text_col, ratio, min_texts), "site-lines")
     page = docs.select(F.struct("*").alias("page"))
     joined = page.join(sites, F.col("page")[host_col].eqNullSafe(F.col("host")), "left")
     text = F.col("page")[text_col]
