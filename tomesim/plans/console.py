@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tomesim.functions.text import normalize_title
 from tomesim.operators.followed import followed_lookups
 from tomesim.operators.neighbors import changed_neighbors, document_catalog, nearest_neighbors, neighbor_listing
+from tomesim.operators.sessions import session_recommendations
 from tomesim.operators.skew import salted_join
 from tomesim.operators.spelling import nearest_spellings
 from tomesim.plans.shelf import SIMILAR_BOOKS_FROM_FILES_SQL, Shelf
@@ -103,6 +104,12 @@ def suggest_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed.join(nearest_spellings(typed, keys), "form").select("typed", F.col("key").alias("suggestion"), "edits")
 
 
+def recommend_for_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to 30 further books for every console session, from all the books that it looked up."""
+    matrix = materialize(spark, loaded_matrix(spark, tables_dir), "matrix")
+    return session_recommendations(read_table(spark, tables_dir, "title_lookups"), matrix)
+
+
 def followed_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(doc_id, n_lookups, n_followed)``: how often users went on to a book recommended for the one they asked about."""
     matrix = materialize(spark, loaded_matrix(spark, tables_dir), "matrix")
@@ -232,6 +239,15 @@ SELECT a.typed AS doc_id, count(*)::BIGINT AS n_lookups,
          WHERE b.session_id = a.session_id AND (b.asked_at, b.lookup_id) > (a.asked_at, a.lookup_id)))::BIGINT AS n_followed
 FROM asked a GROUP BY 1
 """
+RECOMMEND_FOR_SESSIONS_SQL = LOADED_MATRIX_SQL + """
+, own AS (SELECT DISTINCT session_id, typed FROM title_lookups WHERE typed IN (SELECT doc_id FROM matrix)),
+candidates AS (
+  SELECT session_id, neighbor_id, distance, typed AS because_of FROM own JOIN matrix ON typed = doc_id
+  WHERE (session_id, neighbor_id) NOT IN (SELECT (session_id, typed) FROM own)
+  QUALIFY row_number() OVER (PARTITION BY session_id, neighbor_id ORDER BY distance, typed) = 1)
+SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY distance, neighbor_id)::INTEGER AS rank
+FROM candidates QUALIFY rank <= 30
+"""
 CHANGED_RECOMMENDATIONS_SQL = f"""
 WITH old_lists AS ({LOADED_MATRIX_SQL} SELECT doc_id, neighbor_id FROM nn),
 new_lists AS (SELECT doc_id, neighbor_id FROM ({SIMILAR_BOOKS_FROM_FILES_SQL}))

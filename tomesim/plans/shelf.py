@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tomesim.operators import weights as W
 from tomesim.operators.corpus import assign_titles, extract_body
 from tomesim.operators.distance import block_count, distances_for_queries, nearest_documents, nearest_for_queries, pairwise_distances
+from tomesim.operators.explain import shared_terms
 from tomesim.operators.grouping import group_documents
 from tomesim.operators.neighbors import (
     document_catalog,
@@ -255,6 +256,12 @@ def similar_books_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _shelf(spark, tables_dir).neighbours(30)
 
 
+def explain_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every recommended book, the five shared terms that bring it nearest to the book asked about."""
+    shelf = _shelf(spark, tables_dir)
+    return shared_terms(shelf.neighbours(30).select("doc_id", "neighbor_id"), materialize(spark, shelf.weights(), "weights"))
+
+
 def group_books(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(doc_id, group_id)``: the shelf in 12 groups of books with similar content, to browse without knowing a title."""
     return group_documents(_shelf(spark, tables_dir).counts())
@@ -356,6 +363,15 @@ SIMILAR_BOOKS_FOR_LOOKUPS_SQL = NEAREST_NEIGHBORS_SQL + (
     " WHERE doc_id IN (SELECT typed FROM title_lookups WHERE typed IS NOT NULL)"
 )
 SIMILAR_BOOKS_FROM_FILES_SQL = NEAREST_NEIGHBORS_SQL
+EXPLAIN_RECOMMENDATIONS_SQL = SHELF_BODY_SQL + """
+, shares AS (
+  SELECT nn.doc_id, nn.neighbor_id, x.term, round((x.weight ** 2 - (x.weight - y.weight) ** 2) / nrm.sq, 6) AS share
+  FROM nn JOIN w x ON x.doc_id = least(nn.doc_id, nn.neighbor_id)
+  JOIN w y ON y.doc_id = greatest(nn.doc_id, nn.neighbor_id) AND y.term = x.term
+  JOIN nrm ON nrm.doc_id = x.doc_id)
+SELECT *, row_number() OVER (PARTITION BY doc_id, neighbor_id ORDER BY share DESC, term)::INTEGER AS rank
+FROM shares WHERE share > 0 QUALIFY rank <= 5
+"""
 NEIGHBOR_LISTING_SQL = SHELF_BODY_SQL + (
     "SELECT doc_id, row_number() OVER (PARTITION BY doc_id ORDER BY neighbor_id)::INTEGER AS position,"
     " neighbor_id FROM nn"
