@@ -1,10 +1,10 @@
-"""Documents that hold benchmark items, found by SimHash fingerprints of item-sized windows.
+"""Documents that hold benchmark items, found by their shingles and compared in item-sized windows.
 
-A window is laid over a document wherever one of its shingles lines up with the
-same shingle of an item.  Window and item get SimHash fingerprints cut into more
-blocks than the radius allows differing bits, so every fingerprint within the
-radius agrees in one block at least.  What lies within it is verified by the exact
-similarity of the shingles, each weighted by how often it occurs.
+An exact join on shingles finds the candidates: a window is laid over a document
+where enough of its shingles line up with those of an item.  Window and item also
+get SimHash fingerprints, and pairs whose fingerprints differ in more bits than the
+radius are left out.  The rest is verified by the exact similarity of the shingles,
+each weighted by how often it occurs.
 """
 
 from __future__ import annotations
