@@ -44,7 +44,9 @@ def test_many_queries_are_cut_into_blocks(table_input):
     want = distance_lookup(symmetric_matrix(pairwise_distances(weights, docs)), queries)
     rounded = F.round("distance", 9).alias("distance")
     assert _rows(got.select("doc_id", "neighbor_id", rounded)) == _rows(want.select("doc_id", "neighbor_id", rounded))
-    tiles = distance._query_tile_rows(docs, queries, "doc_id", 8, 4).groupBy("tile_i", "tile_j").count()
+    own = weights.join(queries, "doc_id", "left_semi")
+    asked, corpus = distance.stored_blocks(own, queries, 4, 1, True), distance.stored_blocks(weights, docs, 8, 1, True)
+    tiles = distance.block_pairs(asked, corpus).select((F.size("a_keys") + F.size("b_keys")).alias("count"))
     assert tiles.count() == 32 and tiles.agg(F.max("count")).first()[0] < 100
 
 
