@@ -63,3 +63,11 @@ def test_hot_lookup_keys_are_salted(spark, folder):
     plan = _plan(console.answer_lookups(spark, folder))
     assert "_salt" in plan
     assert "BroadcastHashJoin" in plan
+
+
+def test_vectors_and_aligned_terms_are_not_copied_through_shuffles(spark, folder):
+    """Tiles read stored blocks; only the listed pairs are grouped before their terms are lined up."""
+    tree = _plan(tables.similar_documents(spark, folder)).split("\n\n")[0]
+    assert "Exchange" not in tree.split("MapInArrow")[1]
+    for job in (shelf.align_terms_one_sided, shelf.align_terms_euclidean):
+        assert _plan(job(spark, folder)).index("MapInArrow") < _plan(job(spark, folder)).index("Join")
