@@ -3,10 +3,13 @@
 import itertools
 import math
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 
 from tomesim.operators.distance import nearest_documents, pairwise_distances
+from tomesim.operators.tiles import _Side, pair_sums
 
 
 def _random_weights(seed, n_docs=40, vocab=25):
@@ -77,3 +80,18 @@ def test_string_keys_order_by_code_point(spark):
     docs = spark.createDataFrame([("B",), ("a",)], "doc_id string")
     got = [tuple(r) for r in pairwise_distances(weights, docs, "one_sided", blocks=2).collect() if r[0] != r[1]]
     assert got == [("B", "a", 0.5)]
+
+
+def test_memory_of_a_tile_does_not_follow_its_shared_terms():
+    rng = np.random.default_rng(5)
+    docs, own, vocabulary = 200, 3000, 30_000
+    block = lambda: _Side(np.arange(docs), np.repeat(np.arange(docs), own), np.concatenate([rng.permutation(vocabulary)[:own] for _ in range(docs)]), rng.random(docs * own))
+    a, b = block(), block()
+    tracemalloc.start()
+    dot, _, _ = pair_sums(a, b, vocabulary, want_sh=True)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    dense_a, dense_b = (np.zeros((docs, vocabulary)) for _ in "ab")
+    dense_a[a.doc, a.term], dense_b[b.doc, b.term] = a.w, b.w
+    assert np.allclose(dot, dense_a @ dense_b.T)
+    assert peak < 100 << 20
