@@ -5,6 +5,7 @@ import re
 import numpy as np
 import pytest
 
+from tomesim.functions.edits import edit_distances
 from tomesim.operators.spelling import nearest_spellings
 from tomesim.plans.console import loaded_matrix, lookup_misses, suggest_titles
 
@@ -34,6 +35,20 @@ def test_nearest_of_made_up_words(spark, radii):
     assert len(rows) == len(set(rows)) and set(rows) == want
 
 
+def test_a_tile_is_measured_at_once():
+    rng = np.random.default_rng(7)
+    words = lambda n, least, most: ["".join(rng.choice(list("abcé🙂"), rng.integers(least, most + 1))) for _ in range(n)]
+    values, keys = [*words(50, 0, 90), "", "zz"], [*words(30, 1, 64), "a" * 64]
+    assert edit_distances(values, keys).tolist() == [[edits(v, k) for k in keys] for v in values]
+
+
+def test_keys_of_any_length(spark):
+    keys = [("", "empty"), ("ab" * 32, "64"), ("ab" * 33, "66"), ("ab" * 50, "100")]
+    values = ["abcdefgh", "ab" * 31 + "xyxy", "ab" * 34 + "xyxyxy", "ab" * 48 + "xyxyx", "x"]
+    got = nearest_spellings(spark.createDataFrame([(v,) for v in values], "form string"), spark.createDataFrame(keys, "form string, key string"), ())
+    assert {tuple(r) for r in got.collect()} == {(v, k, e) for v in values for e, k in [nearest(v, keys)]}
+
+
 def test_no_keys_or_no_values(spark):
     none, one = spark.createDataFrame([], "form string, key string"), spark.createDataFrame([("a", "a")], "form string, key string")
     assert nearest_spellings(one, none).count() == 0 and nearest_spellings(none, one).count() == 0

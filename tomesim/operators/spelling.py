@@ -8,18 +8,24 @@ them is the answer.  The radius is widened for the values still without one.
 
 Pieces of a wide radius are so short that they select nothing.  Values farther from
 all keys than the last radius are therefore compared with all keys, in tiles of a
-bounded number of values and keys.
+bounded number of values and keys.  A NumPy kernel measures a whole tile at once.
 """
 
 from __future__ import annotations
 
 import math
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tomesim.functions import edits as _edits
 from tomesim.session import materialize
 
+# The kernel travels to the Python workers by value, as that of the distances does.
+cloudpickle.register_pickle_by_value(_edits)
+
 RADII = (0, 1, 3)
 #: Values and keys in one tile of the final comparison, and the most tasks that share the tiles.
 TILE_ROWS = 1_000
@@ -87,7 +93,12 @@ def _in_tiles(values: DataFrame, keys: DataFrame, tile_rows: int) -> DataFrame:
     known = keys.select(F.col("form").alias("key_form"), "key", block(key_blocks).alias("b")).select("*", every(value_blocks).alias("a"))
     tasks = min(value_blocks * key_blocks, MAX_TILE_TASKS)
     asked, known = asked.repartition(tasks, "a", "b"), known.repartition(tasks, "a", "b")
-    return _best(asked.join(known, ["a", "b"]).select("form", "key", F.levenshtein("form", "key_form").alias("edits")))
+    short = F.char_length("key_form").between(1, _edits.LONGEST_KEY)
+    schema = T.StructType([values.schema["form"], keys.schema["key"], T.StructField("edits", T.IntegerType())])
+    tiles = asked.groupBy("a", "b").cogroup(known.where(short).groupBy("a", "b"))
+    near = tiles.applyInArrow(_edits.nearest_in_tile, schema)
+    rest = asked.join(known.where(~short), ["a", "b"]).select("form", "key", F.levenshtein("form", "key_form").alias("edits"))
+    return _best(near.union(rest))
 
 
 def nearest_spellings(values: DataFrame, keys: DataFrame, radii: tuple[int, ...] = RADII, tile_rows: int = TILE_ROWS) -> DataFrame:
