@@ -10,6 +10,7 @@ from tomesim.operators.weights import document_list, tfidf_weights
 from tomesim.plans import console
 from tomesim.plans.shelf import Shelf
 from tomesim.plans.tables import document_counts, similar_documents_of_texts
+from tomesim.session import materialize
 from tomesim.sources.tables import read_documents, read_table
 
 from shelf_samples import book, fetch_log
@@ -78,3 +79,27 @@ def test_lookups_answered_for_typed_books_only_equal_the_full_answer(spark, data
     listing = neighbor_listing(Shelf.from_tables(spark, folder).neighbours(30))
     want = console.answers(read_table(spark, folder, "title_lookups"), listing)
     assert _rows(console.answer_lookups_from_files(spark, folder)) == _rows(want) != []
+
+
+def test_merged_candidates_do_not_grow_with_the_number_of_files(spark, table_input, monkeypatch):
+    weights, docs = table_input
+    settings = {"spark.sql.files.maxPartitionBytes": "1m", "spark.sql.files.openCostInBytes": "1m"}  # one file in a partition
+    before = {name: spark.conf.get(name) for name in settings}
+    monkeypatch.setattr(distance, "BLOCK_FILES", 40)
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        candidates = distance._tiled(weights, docs, "euclidean", "top_k", 1, 40, 6).count()
+        near = _rows(nearest_documents(weights, docs, 30, blocks=40))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert candidates <= 20 * docs.count()
+    assert near == _rows(nearest_documents(weights, docs, 30, blocks=1))
+
+
+def test_equal_terms_are_stored_side_by_side(spark, table_input):
+    stored = materialize(spark, table_input[0], "weights", together="term")
+    place = F.monotonically_increasing_id()
+    spans = stored.select("term", F.input_file_name().alias("file"), place.alias("at")).groupBy("file", "term").agg(F.max("at") - F.min("at") + 1 - F.count("*"))
+    assert {r[2] for r in spans.collect()} == {0}
