@@ -72,6 +72,29 @@ def test_exact_copies_meet_behind_edited_versions(spark):
     assert {(r.doc_id, r.other_id) for r in found if r.similarity > 0.9} == {(p * 5 + 4, p * 5 + 3) for p in range(20)}
 
 
+def test_links_behind_a_confirmed_passage_are_kept(spark):
+    rng = random.Random(12)
+    words = lambda n: rng.choices([f"w{i}" for i in range(5000)], k=n)
+    edited = lambda passage, at: [*passage[:at], f"new{at}", *passage[at + 1 :]]
+    rows = []
+    for p in range(10):
+        # The last text is like both others, which are not like each other.
+        passage = words(60)
+        for i, version in enumerate((edited(passage, 15), edited(passage, 44), passage)):
+            rows.append((p * 3 + i, " ".join(words(30) + version + words(30))))
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_id) for r in found} == {(p * 3 + 2, p * 3 + i) for p in range(10) for i in (0, 1)}
+    assert all(r.component_id == r.doc_id - 2 for r in found)
+
+
+def test_a_phrase_shorter_than_a_passage_links_nothing(spark):
+    rng = random.Random(13)
+    words = lambda n: rng.choices([f"w{i}" for i in range(50_000)], k=n)
+    phrase = words(35)
+    docs = spark.createDataFrame([(i, " ".join(words(60) + phrase + words(60))) for i in range(300)], "doc_id long, text string")
+    assert repeated_passages(docs).count() == 0
+
+
 def test_a_repeat_is_found_beside_a_shared_phrase():
     rng = np.random.default_rng(4)
     for n in range(46, 77):
